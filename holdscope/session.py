@@ -68,3 +68,32 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables, under the checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/holdscope-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Needed only by jobs that run Python code in tasks.  When the package is
+    already installed on the executors this is harmless; otherwise a zip of
+    it is added with ``addPyFile``, Spark's way of shipping code.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package_dir):
+        out = os.path.join(tempfile.mkdtemp(prefix="holdscope-code-"), "holdscope.zip")
+        with zipfile.ZipFile(out, "w") as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
