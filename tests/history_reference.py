@@ -1,0 +1,230 @@
+"""Plain-Python restatements of the history rules, used as brute-force checks.
+
+They read whole tables into memory and loop over rows, which is fine for
+the small test tables and keeps them independent of the Spark code.
+"""
+
+from __future__ import annotations
+
+import csv
+import datetime as dt
+import html as htmllib
+import io
+import re
+from collections import defaultdict
+from decimal import Decimal, InvalidOperation
+
+WS = re.compile(r"^\s+|\s+$")
+ALL_WS = re.compile(r"\s")
+
+
+def trim(s):
+    return None if s is None else WS.sub("", s)
+
+
+def decode(content: bytes):
+    try:
+        text = content.decode("utf-8")
+        enc = "utf-8-bom" if content.startswith(b"\xef\xbb\xbf") else "utf-8"
+        return enc, text.lstrip("﻿") if text.startswith("﻿") else text
+    except UnicodeDecodeError:
+        try:
+            return "cp950", content.decode("cp950")
+        except UnicodeDecodeError:
+            return None, None
+
+
+def header_positions(header):
+    def first(pred):
+        for i, h in enumerate(header):
+            if h is not None and pred(h):
+                return i
+        return None
+    d = first(lambda h: "date" in h.lower())
+    return {
+        "date": 0 if d is None else d,
+        "band": first(lambda h: "持股" in h or "級" in h),
+        "holders": first(lambda h: "人數" in h or "股東" in h),
+        "shares": first(lambda h: "股數" in h and "比例" not in h),
+        "pct": first(lambda h: "比例" in h),
+        "seq": first(lambda h: "序" in h),
+        "code": first(lambda h: h == "stock_id"),
+    }
+
+
+def _num(text, whole: bool):
+    if text is None:
+        return None
+    t = text.replace(",", "")
+    try:
+        d = Decimal(t)
+    except InvalidOperation:
+        return None
+    if not d.is_finite():
+        return None
+    if whole:
+        return int(d) if d == d.to_integral_value() else None
+    q = d.quantize(Decimal("0.01")) if d == d.quantize(Decimal("0.01")) else None
+    return q
+
+
+def parse_date(text):
+    if text is None:
+        return None
+    for pat, fmt in ((r"\d{8}", "%Y%m%d"), (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d")):
+        if re.fullmatch(pat, text):
+            try:
+                return dt.datetime.strptime(text, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+def load(files):
+    """files: list of (path, written_at, content) -> (rows, problems, profiles)."""
+    rows, problems, profiles = [], {}, {}
+    for path, written_at, content in files:
+        enc, text = decode(bytes(content))
+        if text is None:
+            problems[path] = "undecodable"
+            profiles[path] = (None, None, None)
+            continue
+        lines = re.split(r"\r?\n", text)
+        ending = "crlf" if re.match(r"^[^\n]*\r\n", text) else "lf"
+        body = [ln for ln in lines[1:] if ln != ""]
+        profiles[path] = (enc, ending, len(body))
+        header = [trim(h) for h in next(csv.reader(io.StringIO(lines[0])))] if lines[0] else [""]
+        pos = header_positions(header)
+        if pos["band"] is None or pos["holders"] is None or pos["pct"] is None:
+            problems[path] = "missing_column"
+            continue
+        for n, line in enumerate(body, start=1):
+            fields = next(csv.reader(io.StringIO(line)), [])
+
+            def cell(k):
+                i = pos[k]
+                if i is None or i >= len(fields):
+                    return None
+                return trim(fields[i])
+            date_text = cell("date")
+            code = cell("code")
+            rows.append({
+                "path": path, "line_no": n, "stock_id": code if code else None,
+                "date": parse_date(date_text), "date_text": date_text if date_text else None,
+                "seq": _num(cell("seq"), True), "band_label": cell("band"),
+                "holders": _num(cell("holders"), True), "shares": _num(cell("shares"), True),
+                "pct": _num(cell("pct"), False), "written_at": written_at,
+            })
+    return rows, problems, profiles
+
+
+def lower_bound(label):
+    if label is None:
+        return 0
+    t = label.replace(",", "").split("以上")[0].split("-")[0]
+    t = trim(t)
+    return int(t) if re.fullmatch(r"[+-]?\d{1,18}", t or "") else 0
+
+
+def is_summary(label, as_written=False):
+    if label is None:
+        return False
+    t = label if as_written else ALL_WS.sub("", label)
+    return "合計" in t or "調整" in t
+
+
+def in_main(path):
+    return re.search(r"(^|/)history/[^/]+$", path) is not None
+
+
+def metrics(rows, as_written=False):
+    """(stock_id, date) -> dict of the seven metrics plus the raw tier sums."""
+    seen = set()
+    groups = defaultdict(list)
+    for r in rows:
+        if r["date"] is None or is_summary(r["band_label"], as_written):
+            continue
+        key = (r["stock_id"], r["date"], r["band_label"], r["holders"], r["pct"])
+        if key in seen:
+            continue
+        seen.add(key)
+        groups[(r["stock_id"], r["date"])].append(r)
+    bounds = {"100": 100001, "400": 400001, "1000": 1000001}
+    hb = {"100": 10, "400": 12, "1000": 15} if as_written else bounds
+    out = {}
+    for k, rs in groups.items():
+        lbs = [lower_bound(r["band_label"]) for r in rs]
+        if not any(lb >= 100001 for lb in lbs):
+            continue
+        raw = {}
+        for t, b in bounds.items():
+            vals = [float(r["pct"] or 0) for r, lb in zip(rs, lbs) if lb >= b]
+            raw[t] = float(sum(Decimal(str(v)) for v in vals)) if vals else None
+        total = sum(r["holders"] or 0 for r in rs)
+        capped = {t: (None if v is None else min(v, 100.0)) for t, v in raw.items()}
+        if capped["400"] is not None and capped["1000"] is not None and capped["400"] < capped["1000"]:
+            capped["400"] = capped["1000"]
+        if capped["100"] is not None and capped["400"] is not None and capped["100"] < capped["400"]:
+            capped["100"] = capped["400"]
+        hp = {}
+        for t, b in hb.items():
+            h = sum(r["holders"] or 0 for r, lb in zip(rs, lbs) if lb >= b)
+            hp[t] = h / total * 100 if total else 0.0
+        out[k] = {"pct_100": capped["100"], "pct_400": capped["400"], "pct_1000": capped["1000"],
+                  "holder_pct_100": hp["100"], "holder_pct_400": hp["400"], "holder_pct_1000": hp["1000"],
+                  "total_holders": total, "raw": raw}
+    return out
+
+
+# ---- pages --------------------------------------------------------------------
+
+def _clean(cell):
+    t = re.sub(r"<[^>]*>", "", cell)
+    t = htmllib.unescape(t).replace("\xa0", " ")
+    return trim(t)
+
+
+def page_rows(pages):
+    """pages: list of (page_id, stock_id, query_date, html) -> list of row dicts."""
+    out = []
+    for page_id, stock_id, query_date, html in pages:
+        tables = re.findall(r"(?is)<table\b[^>]*>(.*?)</table>", html)
+        table = next((t for t in tables if len(re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr>", t)) > 10), None)
+        if table is None:
+            continue
+        trs = re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr>", table)
+        header = [_clean(c) for c in re.findall(r"(?is)<th\b[^>]*>(.*?)</th>", trs[0])]
+        h = len(header)
+        if h == 0:
+            continue
+
+        def idx(pred):
+            return next((i for i, x in enumerate(header) if pred(x)), None)
+        pos = {"seq": idx(lambda x: "序" in x), "band_label": idx(lambda x: "級" in x),
+               "holders": idx(lambda x: "人數" in x), "shares": idx(lambda x: "股數" in x),
+               "pct": idx(lambda x: "比例" in x)}
+        n = 0
+        for tr in trs[1:]:
+            cells = re.findall(r"(?is)<td\b[^>]*>(.*?)</td>", tr)
+            if len(cells) < h:
+                continue
+            texts = [_clean(c) for c in cells[:h]]
+            n += 1
+            row = {"page_id": page_id, "row_no": n, "stock_id": stock_id, "date": parse_date(query_date)}
+            for k, i in pos.items():
+                row[k] = None if i is None else texts[i]
+            out.append(row)
+    return out
+
+
+def page_dates(pages):
+    out = set()
+    for page_id, _, _, html in pages:
+        m = re.search(r"(?is)<select\b[^>]*\bid\s*=\s*[\"']scaDate[\"'][^>]*>(.*?)</select>", html)
+        if not m:
+            continue
+        for v in re.findall(r"(?is)<option\b[^>]*\bvalue\s*=\s*[\"']([^\"']*)[\"']", m.group(1)):
+            d = parse_date(v) if re.fullmatch(r"\d{8}", v or "") else None
+            if d is not None:
+                out.add((page_id, d))
+    return out
