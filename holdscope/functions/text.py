@@ -22,9 +22,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The Unicode White_Space characters: ASCII tab to carriage return, space,
+# next line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# the ideographic (full-width) space.
+WHITE_SPACE = ("\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680",
+               "\u2000", "\u2001", "\u2002", "\u2003", "\u2004", "\u2005", "\u2006", "\u2007", "\u2008",
+               "\u2009", "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000")
+
+
+def has_edge_ws(c) -> Column:
+    """True when the first or last character is white space (a cheap test, no regular expression)."""
+    v = _col(c)
+    return F.substring(v, 1, 1).isin(*WHITE_SPACE) | F.substring(v, -1, 1).isin(*WHITE_SPACE)
+
+
 def trim_ws(c) -> Column:
-    """Remove surrounding Unicode white space (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove surrounding Unicode white space (Spark's ``trim`` only strips spaces).
+
+    The regular expression runs only on values that start or end with white
+    space; the rest pass through unchanged.
+    """
+    v = _col(c)
+    return F.when(has_edge_ws(v), F.regexp_replace(v, _EDGE_WS, "")).otherwise(v)
 
 
 def remove_ws(c) -> Column:
@@ -38,18 +58,25 @@ def blank_to_null(c) -> Column:
     return F.when(t != "", t)
 
 
+def _numeric_text(c, strip_commas: bool) -> Column:
+    t = trim_ws(c)
+    return F.replace(t, F.lit(","), F.lit("")) if strip_commas else t
+
+
 def parse_decimal(c, strip_commas: bool = False) -> Column:
     """Lenient numeric text (integer, decimal or scientific) as a wide decimal, else null."""
-    t = trim_ws(c)
-    if strip_commas:
-        t = F.regexp_replace(t, ",", "")
-    return t.try_cast(_NUMERIC)
+    return _numeric_text(c, strip_commas).try_cast(_NUMERIC)
 
 
 def parse_whole(c, strip_commas: bool = False, target: str = "bigint") -> Column:
-    """Whole-valued numeric text (``12``, ``12.0``, ``1.2E7``) as an integer; anything else null."""
-    d = parse_decimal(c, strip_commas)
-    return F.when(d == F.floor(d), d.try_cast(target))
+    """Whole-valued numeric text (``12``, ``12.0``, ``1.2E7``) as an integer; anything else null.
+
+    Plain integer text takes a direct cast; only other text goes through the
+    decimal reading.
+    """
+    t = _numeric_text(c, strip_commas)
+    d = t.try_cast(_NUMERIC)
+    return F.coalesce(t.try_cast(target), F.when(d == F.floor(d), d.try_cast(target)))
 
 
 def parse_percent(c, strip_commas: bool = False) -> Column:

@@ -118,18 +118,27 @@ def movers_tier(min_level: int) -> Tier:
     return Tier("x", int(min_level), 0)
 
 
-def top_gainers(report: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` report rows by rank with the over-100-lot values formatted as percentages."""
+def top_report_rows(panel: DataFrame, dates: DataFrame, names: DataFrame | None, n: int) -> DataFrame:
+    """The first ``n`` rows of the change report in rank order, through the planner's top-k.
+
+    Only ``n`` rows per task are kept before the final merge, so no full
+    ranking of the report is needed.
+    """
+    rows = compare_dates(panel, newest_pair(dates), names)
+    return top_n(rows, report_order(), n).select(*REPORT_COLUMNS)
+
+
+def top_gainers(top_rows: DataFrame) -> DataFrame:
+    """Report rows with the over-100-lot values formatted as percentages."""
     from holdscope.functions.text import format_percent
 
-    head = report.where(F.col("rank") <= n)
-    return head.select("rank", "stock_id", "stock_name",
-                       *[format_percent(c).alias(c) for c in ["prev_100", "curr_100", "diff_100"]])
+    return top_rows.select("rank", "stock_id", "stock_name",
+                           *[format_percent(c).alias(c) for c in ["prev_100", "curr_100", "diff_100"]])
 
 
-def watchlist_codes(report: DataFrame, n: int = 10) -> DataFrame:
-    """The watchlist: the ``n`` top-ranked codes, ordered by the ranking itself."""
-    return report.where(F.col("rank") <= n).select("rank", "stock_id")
+def watchlist_codes(top_rows: DataFrame) -> DataFrame:
+    """The watchlist: the top-ranked codes, ordered by the ranking itself."""
+    return top_rows.select("rank", "stock_id")
 
 
 def date_roles(pair: DataFrame) -> DataFrame:

@@ -52,10 +52,15 @@ def normalize_feed(rows: DataFrame) -> DataFrame:
     highest line wins.  Unlisted codes, zero totals and securities without a
     total row all stay.
     """
-    typed = typed_feed(rows).repartition("stock_id", "date")
-    latest = typed.groupBy(*SNAPSHOT_KEY).agg(
+    # Only the code and level are read before the shuffle (they form the key and
+    # the filter); counts are parsed after de-duplication, for winning rows only.
+    keyed = rows.select("line_no", "date", feed_stock_id().alias("stock_id"), feed_level().alias("level"),
+                        "holders", "shares", "pct")
+    keyed = keyed.where(kept_in_snapshot(F.col("stock_id"), F.col("level"))).repartition("stock_id", "date")
+    latest = keyed.groupBy(*SNAPSHOT_KEY).agg(
         F.max_by(F.struct("holders", "shares", "pct"), "line_no").alias("v"))
-    return latest.select(*SNAPSHOT_KEY, "v.holders", "v.shares", "v.pct")
+    return latest.select(*SNAPSHOT_KEY, parse_whole("v.holders").alias("holders"),
+                         parse_whole("v.shares").alias("shares"), parse_percent("v.pct").alias("pct"))
 
 
 def feed_conflicts(feed_rows: DataFrame) -> DataFrame:

@@ -40,9 +40,26 @@ def winning_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winners
 
 
-def dates_table(winners: DataFrame) -> DataFrame:
-    """Snapshot dates: dates whose file keeps at least one snapshot row."""
-    return winners.where(F.col("n_kept") > 0).select("date")
+def kept_winners(spark: SparkSession, tables_dir: str, winners: DataFrame, k: int, newest: bool = True) -> list:
+    """The ``k`` newest (or oldest) winning files that keep at least one snapshot row.
+
+    Candidates are taken a few at a time from the winners table (one row per
+    date) and only their rows are scanned to count kept rows.
+    """
+    order = F.desc("date") if newest else F.asc("date")
+    take = k + 2
+    while True:
+        candidates = winners.orderBy(order).limit(take).collect()
+        counts = feed.kept_counts(_feed(spark, tables_dir), [r["file_name"] for r in candidates])
+        chosen = [r for r in candidates if counts.get(r["file_name"], 0) > 0][:k]
+        if len(chosen) == k or len(candidates) < take:
+            return chosen
+        take *= 4
+
+
+def snapshot_dates(snap: DataFrame) -> DataFrame:
+    """Distinct dates of a snapshot."""
+    return snap.select("date").distinct()
 
 
 def snapshot_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,18 +68,29 @@ def snapshot_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.normalize_feed(rows)
 
 
+def _snapshot_of(spark: SparkSession, tables_dir: str, winners: DataFrame,
+                 chosen: list) -> tuple[DataFrame, DataFrame]:
+    picked: dict[str, date] = {r["file_name"]: r["date"] for r in chosen}
+    rows = feed.rows_of_files(_feed(spark, tables_dir), picked)
+    dates = winners.where(F.col("file_name").isin(list(picked))).select("date")
+    return snapshot.normalize_feed(rows), dates
+
+
 def snapshot_newest(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[DataFrame, DataFrame]:
     """The typed snapshot of the ``k`` newest dates only, and those dates.
 
-    The winners of the newest dates (at most ``k`` rows) are collected and
-    their file names filtered at the scan.
+    The newest winning files (at most ``k``) are picked first and their names
+    filtered at the scan, so other dates are never parsed.
     """
     winners = winning_files(spark, tables_dir)
-    newest = winners.where(F.col("n_kept") > 0).orderBy(F.desc("date")).limit(k).collect()
-    picked: dict[str, date] = {r["file_name"]: r["date"] for r in newest}
-    rows = feed.rows_of_files(_feed(spark, tables_dir), picked)
-    dates = dates_table(winners).where(F.col("date").isin(list(picked.values())))
-    return snapshot.normalize_feed(rows), dates
+    return _snapshot_of(spark, tables_dir, winners, kept_winners(spark, tables_dir, winners, k))
+
+
+def snapshot_span(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The typed snapshot of the oldest and newest dates only, and those dates."""
+    winners = winning_files(spark, tables_dir)
+    ends = kept_winners(spark, tables_dir, winners, 1, newest=False) + kept_winners(spark, tables_dir, winners, 1)
+    return _snapshot_of(spark, tables_dir, winners, ends)
 
 
 # ---- snapshot store ---------------------------------------------------------
@@ -157,7 +185,8 @@ def trend_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- change reports ---------------------------------------------------------
 
 def report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.report_dates(dates_table(winning_files(spark, tables_dir)))
+    _, dates = snapshot_newest(spark, tables_dir, 2)
+    return changes.report_dates(dates)
 
 
 def change_report_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,12 +213,18 @@ def report_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.cast_columns(raw, types)
 
 
+def top_report_rows(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    """The first ``n`` change-report rows by rank, without ranking the whole report."""
+    snap, dates = snapshot_newest(spark, tables_dir, 2)
+    return changes.top_report_rows(concentration.concentration_panel(snap), dates, names(spark, tables_dir), n)
+
+
 def top_gainers(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return changes.top_gainers(change_report_frame(spark, tables_dir), n)
+    return changes.top_gainers(top_report_rows(spark, tables_dir, n))
 
 
 def watchlist_codes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return changes.watchlist_codes(change_report_frame(spark, tables_dir), n)
+    return changes.watchlist_codes(top_report_rows(spark, tables_dir, n))
 
 
 def watchlist_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,14 +235,14 @@ def watchlist_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_report_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     winners = winning_files(spark, tables_dir)
     snap = snapshot.normalize_feed(feed.rows_of_latest_files(_feed(spark, tables_dir), winners))
-    return changes.change_report_all_weeks(concentration.concentration_panel(snap), dates_table(winners),
+    return changes.change_report_all_weeks(concentration.concentration_panel(snap), snapshot_dates(snap),
                                            names(spark, tables_dir))
 
 
 def weekly_top_gainers(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     winners = winning_files(spark, tables_dir)
     snap = snapshot.normalize_feed(feed.rows_of_latest_files(_feed(spark, tables_dir), winners))
-    return changes.weekly_top(concentration.concentration_panel(snap), dates_table(winners),
+    return changes.weekly_top(concentration.concentration_panel(snap), snapshot_dates(snap),
                               names(spark, tables_dir), n)
 
 
@@ -224,17 +259,6 @@ def _movers(spark: SparkSession, tables_dir: str, min_level: int, n: int, absolu
     return changes.top_movers(panel, pairs, names(spark, tables_dir), n, absolute, tier=tier.name)
 
 
-def snapshot_span(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The typed snapshot of the oldest and newest dates only, and those dates."""
-    winners = winning_files(spark, tables_dir)
-    kept = winners.where(F.col("n_kept") > 0)
-    ends = kept.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
-    chosen = kept.where(F.col("date").isin([d for d in (ends["lo"], ends["hi"]) if d is not None])).collect()
-    picked = {r["file_name"]: r["date"] for r in chosen}
-    rows = feed.rows_of_files(_feed(spark, tables_dir), picked)
-    return snapshot.normalize_feed(rows), dates_table(winners).where(F.col("date").isin(list(picked.values())))
-
-
 def top_movers(spark: SparkSession, tables_dir: str, min_level: int = DEFAULT_MOVERS_LEVEL,
                n: int = DEFAULT_MOVERS_N) -> DataFrame:
     return _movers(spark, tables_dir, min_level, n, absolute=False, span="latest")
