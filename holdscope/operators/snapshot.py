@@ -50,17 +50,14 @@ def normalize_feed(rows: DataFrame) -> DataFrame:
 
     One row per ``(stock_id, date, level)``; when a key repeats in the file the
     highest line wins.  Unlisted codes, zero totals and securities without a
-    total row all stay.
+    total row all stay.  Each value is taken with its own ``max_by`` over
+    fixed-width types, so the de-duplication is a hash aggregate with a
+    map-side partial step rather than a sort.
     """
-    # Only the code and level are read before the shuffle (they form the key and
-    # the filter); counts are parsed after de-duplication, for winning rows only.
-    keyed = rows.select("line_no", "date", feed_stock_id().alias("stock_id"), feed_level().alias("level"),
-                        "holders", "shares", "pct")
-    keyed = keyed.where(kept_in_snapshot(F.col("stock_id"), F.col("level"))).repartition("stock_id", "date")
-    latest = keyed.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct("holders", "shares", "pct"), "line_no").alias("v"))
-    return latest.select(*SNAPSHOT_KEY, parse_whole("v.holders").alias("holders"),
-                         parse_whole("v.shares").alias("shares"), parse_percent("v.pct").alias("pct"))
+    typed = typed_feed(rows).repartition("stock_id", "date")
+    latest = typed.groupBy(*SNAPSHOT_KEY).agg(
+        *[F.max_by(c, "line_no").alias(c) for c in ("holders", "shares", "pct")])
+    return latest.select(*SNAPSHOT_COLUMNS)
 
 
 def feed_conflicts(feed_rows: DataFrame) -> DataFrame:

@@ -96,8 +96,13 @@ def snapshot_span(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 # ---- snapshot store ---------------------------------------------------------
 
 def write_snapshot_store(snap: DataFrame, store: str) -> None:
-    """Write the snapshot store partitioned by year and date; a rerun replaces only the dates it carries."""
-    out = snap.withColumn("year", F.year("date")).sortWithinPartitions("year", "date")
+    """Write the snapshot store partitioned by year and date; a rerun replaces only the dates it carries.
+
+    The rebalance hint lets adaptive execution pack each date into few files
+    of the advisory size, splitting dates that are large.
+    """
+    out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
+        "year", "date")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "date").parquet(store))
 

@@ -71,7 +71,8 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
     winners = feed.latest_files(catalog).select("file_name", "date")
     chosen = landed.join(F.broadcast(winners), "file_name")
     snap = snapshot.normalize_feed(chosen)
-    out = snap.withColumn("year", F.year("date")).sortWithinPartitions("year", "date")
+    out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
+        "year", "date")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "date").parquet(_snapshot_path(store)))
     if report_path is not None:

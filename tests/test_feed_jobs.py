@@ -29,9 +29,11 @@ def test_every_sql_has_a_job():
     assert len(JOBS) >= 27
 
 
-def test_change_report_reads_only_two_files(spark):
-    """The report scans the feed with the two newest files' names pushed to the scan."""
+def test_change_report_reads_only_two_files(spark, capsys):
+    """The newest-snapshot jobs pass the two newest files' names to the Parquet scan."""
     snap, dates = feed_jobs.snapshot_newest(spark, data_dir("sf0.01"), 2)
-    plan = snap._jdf.queryExecution().executedPlan().toString()
-    assert "file_name" in plan and "In(file_name" in plan or "isin" in plan.lower() or "In(" in plan
+    snap.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(file_name" in plan
+    assert "SortAggregate" not in plan
     assert dates.count() == 2
