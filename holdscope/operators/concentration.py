@@ -79,10 +79,34 @@ def concentration_trend(snapshot: DataFrame) -> DataFrame:
         "stock_id", "date", *[percent_of(f"shares_{t.name}", total).alias(f"pct_{t.name}") for t in TIERS])
 
 
+def holder_count_trend(snapshot: DataFrame) -> DataFrame:
+    """Holders per tier and their share of all holders, per security-date of the snapshot.
+
+    All holders: the level-17 row's holders when that row exists (null when
+    its holders are null), else the sum of band holders (levels 1-15, nulls
+    skipped).  Shares of holders are null when that total is 0 or null.
+    """
+    level, holders = F.col("level"), F.col("holders")
+    is_total = level == TOTAL_LEVEL
+    sums = snapshot.groupBy("stock_id", "date").agg(
+        *[F.coalesce(F.sum(F.when(level_in_tier(level, t), holders)), F.lit(0)).cast("bigint")
+          .alias(f"holders_{t.name}") for t in TIERS],
+        F.bool_or(F.coalesce(is_total, F.lit(False))).alias("has_total"),
+        F.max(F.when(is_total, holders)).alias("total_row"),
+        F.coalesce(F.sum(F.when(level.between(1, TOP_BAND_LEVEL), holders)), F.lit(0)).alias("band_holders"),
+    )
+    total = F.when(F.col("has_total"), F.col("total_row")).otherwise(F.col("band_holders")).cast("bigint")
+    out = sums.withColumn("total_holders", total)
+    return out.select("stock_id", "date", "total_holders", *[f"holders_{t.name}" for t in TIERS],
+                      *[percent_of(f"holders_{t.name}", "total_holders").alias(f"holder_pct_{t.name}")
+                        for t in TIERS])
+
+
 def latest_tier_values(trend: DataFrame) -> DataFrame:
     """Each security's tier shares on its own newest date, nulls included."""
-    latest = trend.groupBy("stock_id").agg(F.max_by(F.struct("date", *PCT_COLUMNS), "date").alias("v"))
-    return latest.select("stock_id", "v.date", *[f"v.{c}" for c in PCT_COLUMNS])
+    # One row per security-date, so each value is taken by its own max_by (a hash aggregate).
+    return trend.groupBy("stock_id").agg(F.max("date").alias("date"),
+                                         *[F.max_by(c, "date").alias(c) for c in PCT_COLUMNS])
 
 
 def select_securities(df: DataFrame, ids) -> DataFrame:

@@ -175,6 +175,11 @@ def concentration_trend_for_ids(spark: SparkSession, tables_dir: str, ids=DEFAUL
     return concentration.concentration_trend(snapshot.normalize_feed(raw))
 
 
+def holder_count_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holders per large-holder tier and their share of all holders, per security and snapshot date."""
+    return concentration.holder_count_trend(snapshot_all(spark, tables_dir))
+
+
 def latest_tier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concentration.latest_tier_values(concentration_trend(spark, tables_dir))
 

@@ -328,3 +328,20 @@ cur AS (SELECT DISTINCT stock_id FROM snapshot
 SELECT stock_id, 'unlisted' AS status FROM cur WHERE stock_id NOT IN (SELECT stock_id FROM names)
 UNION ALL
 SELECT stock_id, 'absent' FROM names WHERE stock_id NOT IN (SELECT stock_id FROM cur)"""
+
+HOLDER_COUNT_TREND_SQL = _with(SNAPSHOT_CTES) + f"""
+, h AS (
+  SELECT stock_id, date,
+         CAST(coalesce(sum(holders) FILTER (WHERE level BETWEEN 10 AND 15), 0) AS BIGINT) AS holders_100,
+         CAST(coalesce(sum(holders) FILTER (WHERE level BETWEEN 12 AND 15), 0) AS BIGINT) AS holders_400,
+         CAST(coalesce(sum(holders) FILTER (WHERE level = 15), 0) AS BIGINT) AS holders_1000,
+         coalesce(bool_or(level = 17), false) AS has_total,
+         max(holders) FILTER (WHERE level = 17) AS total_row,
+         CAST(coalesce(sum(holders) FILTER (WHERE level BETWEEN 1 AND 15), 0) AS BIGINT) AS band_holders
+  FROM snapshot GROUP BY stock_id, date
+), t AS (SELECT *, CAST(CASE WHEN has_total THEN total_row ELSE band_holders END AS BIGINT) AS total_holders FROM h)
+SELECT stock_id, date, total_holders, holders_100, holders_400, holders_1000,
+       {_ratio('holders_100', 'total_holders')} AS holder_pct_100,
+       {_ratio('holders_400', 'total_holders')} AS holder_pct_400,
+       {_ratio('holders_1000', 'total_holders')} AS holder_pct_1000
+FROM t"""
