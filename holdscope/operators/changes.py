@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdscope.functions.bands import TIERS, Tier
 from holdscope.functions.measures import point_change
+from holdscope.operators.joins import measured_broadcast
 from holdscope.operators.ranking import rank_rows, top_n, top_n_per_group
 
 TIER_NAMES = [t.name for t in TIERS]
@@ -59,9 +60,11 @@ def compare_dates(panel: DataFrame, pairs: DataFrame, names: DataFrame | None,
     One row per security with a value on ``date`` (and, when ``names`` is
     given, listed there), with ``curr_*``, ``prev_*`` and ``diff_*`` per tier;
     ``prev_*`` is null when the security has no value on ``prev_date``.
-    The pairs table has one row per snapshot date and is broadcast.
+    The pairs table has one row per snapshot date; it is measured and
+    broadcast when within the row limit.
     """
-    curr = panel.join(F.broadcast(pairs), "date").select(
+    side, _ = measured_broadcast(pairs)
+    curr = panel.join(side, "date").select(
         "date", "prev_date", "stock_id", *[F.col(f"pct_{t}").alias(f"curr_{t}") for t in tiers])
     prev = panel.select("stock_id", F.col("date").alias("prev_date"),
                         *[F.col(f"pct_{t}").alias(f"prev_{t}") for t in tiers])
@@ -151,6 +154,7 @@ def date_roles(pair: DataFrame) -> DataFrame:
 def listing_changes(snapshot: DataFrame, dates: DataFrame, names: DataFrame) -> DataFrame:
     """Codes present on exactly one of the two newest dates: ``new`` or ``gone``, and whether listed."""
     roles = date_roles(newest_pair(dates))
+    # Two rows by construction (one date pair).
     present = snapshot.select("stock_id", "date").where(F.col("stock_id").isNotNull()).join(
         F.broadcast(roles), "date")
     per_code = present.groupBy("stock_id").agg(
@@ -166,6 +170,7 @@ def listing_changes(snapshot: DataFrame, dates: DataFrame, names: DataFrame) ->
 def listing_coverage(snapshot: DataFrame, dates: DataFrame, names: DataFrame) -> DataFrame:
     """Newest snapshot's codes against the name list: ``unlisted`` traded codes and ``absent`` listed ones."""
     current = dates.agg(F.max("date").alias("d"))
+    # ``current`` is a global aggregate: exactly one row.
     traded = (snapshot.where(F.col("stock_id").isNotNull())
               .join(F.broadcast(current), F.col("date") == F.col("d")).select("stock_id").distinct())
     t = traded.withColumn("traded", F.lit(True))

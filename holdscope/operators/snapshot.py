@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from holdscope.functions.bands import TOP_BAND_LEVEL, TOTAL_LEVEL
 from holdscope.functions.measures import floor_div
 from holdscope.functions.text import parse_percent, parse_whole, trim_ws
+from holdscope.operators.joins import measured_broadcast
 from holdscope.sources.feed import (
     feed_file_catalog,
     feed_level,
@@ -67,7 +68,8 @@ def feed_conflicts(feed_rows: DataFrame) -> DataFrame:
     (holders, shares, pct) triples, null being a value of its own.
     """
     catalog = feed_file_catalog(feed_rows).where(F.col("date").isNotNull()).select("file_name", "date")
-    rows = feed_rows.where(is_feed_file()).join(F.broadcast(catalog), "file_name")
+    side, _ = measured_broadcast(catalog)
+    rows = feed_rows.where(is_feed_file()).join(side, "file_name")
     typed = typed_feed(rows)
     # Collapse exact repeats per file map-side, then count files and versions per key.
     versions = typed.select(*SNAPSHOT_KEY, "file_name", "holders", "shares", "pct").distinct()

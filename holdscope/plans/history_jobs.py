@@ -112,6 +112,7 @@ def history_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History metrics of the change report's top ten codes, matched exactly as text."""
+    # At most ten codes, by construction.
     watch = feed_jobs.watchlist_codes(spark, tables_dir).select("stock_id")
     return metrics(spark, tables_dir).join(F.broadcast(watch), "stock_id", "left_semi")
 

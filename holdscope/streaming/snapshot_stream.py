@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdscope.functions.text import parse_yyyymmdd
 from holdscope.operators import changes, concentration, snapshot
+from holdscope.operators.joins import measured_broadcast
 from holdscope.sources import feed
 from holdscope.sources.tables import TABLE_COLUMNS
 
@@ -55,8 +56,8 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
     rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
     # The file's date comes from its lowest line within the batch (a file is one date).
     dates = rows.groupBy("file_name").agg(F.min_by("data_date", "line_no").alias("d"))
-    dated = rows.join(F.broadcast(dates.select("file_name", parse_yyyymmdd("d").alias("file_date"))),
-                      "file_name").where(F.col("file_date").isNotNull())
+    file_dates, _ = measured_broadcast(dates.select("file_name", parse_yyyymmdd("d").alias("file_date")))
+    dated = rows.join(file_dates, "file_name").where(F.col("file_date").isNotNull())
     dated = dated.withColumn("batch", F.lit(int(batch_id)))
     dated = dated.persist()
     touched = [r["file_date"] for r in dated.select("file_date").distinct().collect()]
@@ -69,7 +70,7 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
     landed = spark.read.parquet(_landed_path(store)).where(F.col("file_date").isin(touched))
     catalog = feed.feed_file_catalog(landed)
     winners = feed.latest_files(catalog).select("file_name", "date")
-    chosen = landed.join(F.broadcast(winners), "file_name")
+    chosen = landed.join(measured_broadcast(winners)[0], "file_name")
     snap = snapshot.normalize_feed(chosen)
     out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
         "year", "date")
