@@ -40,26 +40,15 @@ def winning_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winners
 
 
-def kept_winners(spark: SparkSession, tables_dir: str, winners: DataFrame, k: int, newest: bool = True) -> list:
-    """The ``k`` newest (or oldest) winning files that keep at least one snapshot row.
-
-    Candidates are taken a few at a time from the winners table (one row per
-    date) and only their rows are scanned to count kept rows.
-    """
+def kept_winners(winners: DataFrame, k: int, newest: bool = True) -> list:
+    """The ``k`` newest (or oldest) winning files that keep at least one snapshot row."""
     order = F.desc("date") if newest else F.asc("date")
-    take = k + 2
-    while True:
-        candidates = winners.orderBy(order).limit(take).collect()
-        counts = feed.kept_counts(_feed(spark, tables_dir), [r["file_name"] for r in candidates])
-        chosen = [r for r in candidates if counts.get(r["file_name"], 0) > 0][:k]
-        if len(chosen) == k or len(candidates) < take:
-            return chosen
-        take *= 4
+    return winners.where(F.col("n_kept") > 0).orderBy(order).limit(k).collect()
 
 
-def snapshot_dates(snap: DataFrame) -> DataFrame:
-    """Distinct dates of a snapshot."""
-    return snap.select("date").distinct()
+def snapshot_dates(winners: DataFrame) -> DataFrame:
+    """Snapshot dates: one row per date whose latest file keeps a row."""
+    return feed.snapshot_dates(winners)
 
 
 def snapshot_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +72,13 @@ def snapshot_newest(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[D
     filtered at the scan, so other dates are never parsed.
     """
     winners = winning_files(spark, tables_dir)
-    return _snapshot_of(spark, tables_dir, winners, kept_winners(spark, tables_dir, winners, k))
+    return _snapshot_of(spark, tables_dir, winners, kept_winners(winners, k))
 
 
 def snapshot_span(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed snapshot of the oldest and newest dates only, and those dates."""
     winners = winning_files(spark, tables_dir)
-    ends = kept_winners(spark, tables_dir, winners, 1, newest=False) + kept_winners(spark, tables_dir, winners, 1)
+    ends = kept_winners(winners, 1, newest=False) + kept_winners(winners, 1)
     return _snapshot_of(spark, tables_dir, winners, ends)
 
 
@@ -245,14 +234,14 @@ def watchlist_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_report_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     winners = winning_files(spark, tables_dir)
     snap = snapshot.normalize_feed(feed.rows_of_latest_files(_feed(spark, tables_dir), winners))
-    return changes.change_report_all_weeks(concentration.concentration_panel(snap), snapshot_dates(snap),
+    return changes.change_report_all_weeks(concentration.concentration_panel(snap), snapshot_dates(winners),
                                            names(spark, tables_dir))
 
 
 def weekly_top_gainers(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     winners = winning_files(spark, tables_dir)
     snap = snapshot.normalize_feed(feed.rows_of_latest_files(_feed(spark, tables_dir), winners))
-    return changes.weekly_top(concentration.concentration_panel(snap), snapshot_dates(snap),
+    return changes.weekly_top(concentration.concentration_panel(snap), snapshot_dates(winners),
                               names(spark, tables_dir), n)
 
 

@@ -53,36 +53,37 @@ def feed_file_catalog(feed_rows: DataFrame) -> DataFrame:
     """One row per landed file with the snapshot naming.
 
     Columns: file_name, date (the first line's data date), name_date (the date
-    in the name), landed_at and n_lines (repeats counted).  Only cheap
-    aggregates run per row; the result has one row per file, so it stays
-    small however large the files are.
+    in the name), landed_at, n_lines (repeats counted) and n_kept (lines a
+    snapshot keeps: not bonds, not adjustments).  One partial + final
+    aggregate; the result has one row per file, so it stays small however
+    large the files are.
     """
+    kept = kept_in_snapshot(feed_stock_id(), feed_level())
     catalog = feed_rows.groupBy("file_name").agg(
         F.min_by("data_date", "line_no").alias("first_data_date"),
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(kept).alias("n_kept"),
     ).where(is_feed_file())
     return catalog.select(
         "file_name",
         parse_yyyymmdd("first_data_date").alias("date"),
         F.try_to_date(F.regexp_extract("file_name", FEED_FILE_NAME, 2), "yyyyMMdd").alias("name_date"),
-        "landed_at", "n_lines",
+        "landed_at", "n_lines", "n_kept",
     )
 
 
 def latest_files(catalog: DataFrame) -> DataFrame:
     """The file that counts for each date: greatest landed_at, then greatest file_name."""
     best = catalog.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.max(F.struct("landed_at", "file_name")).alias("w"))
-    return best.select("date", F.col("w.file_name").alias("file_name"), F.col("w.landed_at").alias("landed_at"))
+        F.max(F.struct("landed_at", "file_name", "n_kept")).alias("w"))
+    return best.select("date", F.col("w.file_name").alias("file_name"), F.col("w.landed_at").alias("landed_at"),
+                       F.col("w.n_kept").alias("n_kept"))
 
 
-def kept_counts(feed_rows: DataFrame, file_names: list[str]) -> dict[str, int]:
-    """Rows a snapshot keeps in each of a few named files (the names are filtered at the scan)."""
-    kept = kept_in_snapshot(feed_stock_id(), feed_level())
-    rows = (feed_rows.where(F.col("file_name").isin(file_names)).groupBy("file_name")
-            .agg(F.count_if(kept).alias("n")).collect())
-    return {r["file_name"]: r["n"] for r in rows}
+def snapshot_dates(winners: DataFrame) -> DataFrame:
+    """Dates that have a snapshot: their latest file keeps at least one row."""
+    return winners.where(F.col("n_kept") > 0).select("date")
 
 
 def rows_of_latest_files(feed_rows: DataFrame, winners: DataFrame | None = None) -> DataFrame:
