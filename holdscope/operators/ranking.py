@@ -33,7 +33,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Materialise the input once: the range partitioner samples it before the
+    # rows are numbered, and the upstream plan should not run twice.
+    rows = df.checkpoint(eager=True)
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Fix the row ids once: the table is read twice below.
     tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.select(

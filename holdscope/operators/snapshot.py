@@ -55,7 +55,14 @@ def normalize_feed(rows: DataFrame) -> DataFrame:
     fixed-width types, so the de-duplication is a hash aggregate with a
     map-side partial step rather than a sort.
     """
-    typed = typed_feed(rows).repartition("stock_id", "date")
+    # Only the key (code, level) is read before the shuffle; counts are parsed
+    # after it, spread over all shuffle partitions.
+    keyed = rows.select("line_no", "date", feed_stock_id().alias("stock_id"), feed_level().alias("level"),
+                        "holders", "shares", "pct")
+    keyed = keyed.where(kept_in_snapshot(F.col("stock_id"), F.col("level"))).repartition("stock_id", "date")
+    typed = keyed.select("line_no", "date", "stock_id", "level",
+                         parse_whole("holders").alias("holders"), parse_whole("shares").alias("shares"),
+                         parse_percent("pct").alias("pct"))
     latest = typed.groupBy(*SNAPSHOT_KEY).agg(
         *[F.max_by(c, "line_no").alias(c) for c in ("holders", "shares", "pct")])
     return latest.select(*SNAPSHOT_COLUMNS)
