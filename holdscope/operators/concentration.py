@@ -119,3 +119,8 @@ def chart_series(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long, chart-ready form: one row per key and series, the value as a double."""
     return df.unpivot(["stock_id", "date"], [F.col(c).cast("double").alias(c) for c in columns],
                       "series", "value")
+
+
+def chronological(series: DataFrame) -> DataFrame:
+    """A series in presentation order: by security, then date (a range-partitioned sort)."""
+    return series.orderBy("stock_id", "date")

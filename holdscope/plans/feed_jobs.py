@@ -18,6 +18,7 @@ from holdscope.operators import changes, concentration, snapshot
 from holdscope.operators.joins import measured_broadcast
 from holdscope.session import run_folder
 from holdscope.sources import exports, feed, securities
+from holdscope.sources.snapshot_files import read_snapshot_files
 from holdscope.sources.tables import FEED_ROWS, SECURITY_LIST, read_table
 
 DEFAULT_TREND_IDS = ("000001",)
@@ -114,7 +115,7 @@ def snapshot_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     """Snapshot -> per-date CSV files with BOM under year folders -> read back and typed."""
     out = run_folder(spark, "snapshot-csv")
     exports.write_snapshot_csv(snapshot_all(spark, tables_dir), out)
-    return exports.read_snapshot_csv(spark, out)
+    return read_snapshot_files(spark, out)
 
 
 # ---- feed audits ------------------------------------------------------------

@@ -59,7 +59,7 @@ def decode_files(history_files: DataFrame) -> DataFrame:
     return utf8.unionByName(legacy)
 
 
-def _lines(text: Column) -> Column:
+def split_lines(text: Column) -> Column:
     """Lines of a text, LF or CRLF, without their line ends."""
     return F.split(text, "\r?\n")
 
@@ -68,7 +68,7 @@ def _lines(text: Column) -> Column:
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
-def _fields(line: Column) -> Column:
+def csv_fields(line: Column) -> Column:
     """CSV fields of one line, as an array of text.
 
     One regular-expression pass per line; quoted fields lose their quotes and
@@ -81,7 +81,7 @@ def _fields(line: Column) -> Column:
     ).when(x != "", x))
 
 
-def _first_index(header: Column, pred) -> Column:
+def first_index(header: Column, pred) -> Column:
     """1-based position of the first header cell matching ``pred``; 0 when none does."""
     return F.array_position(F.transform(header, lambda h: F.coalesce(pred(h), F.lit(False))), True).cast("int")
 
@@ -93,23 +93,23 @@ def resolve_header(header: Column) -> dict[str, Column]:
     holders: ``人數`` or ``股東``; shares: ``股數`` but not ``比例``; pct: ``比例``;
     seq: ``序``; code: exactly ``stock_id``.
     """
-    date_i = _first_index(header, lambda h: F.lower(h).contains("date"))
+    date_i = first_index(header, lambda h: F.lower(h).contains("date"))
     return {
         "date": F.when(date_i > 0, date_i).otherwise(F.lit(1)),
-        "band": _first_index(header, lambda h: h.contains("持股") | h.contains("級")),
-        "holders": _first_index(header, lambda h: h.contains("人數") | h.contains("股東")),
-        "shares": _first_index(header, lambda h: h.contains("股數") & ~h.contains("比例")),
-        "pct": _first_index(header, lambda h: h.contains("比例")),
-        "seq": _first_index(header, lambda h: h.contains("序")),
-        "code": _first_index(header, lambda h: h == "stock_id"),
+        "band": first_index(header, lambda h: h.contains("持股") | h.contains("級")),
+        "holders": first_index(header, lambda h: h.contains("人數") | h.contains("股東")),
+        "shares": first_index(header, lambda h: h.contains("股數") & ~h.contains("比例")),
+        "pct": first_index(header, lambda h: h.contains("比例")),
+        "seq": first_index(header, lambda h: h.contains("序")),
+        "code": first_index(header, lambda h: h == "stock_id"),
     }
 
 
 def parsed_files(history_files: DataFrame) -> DataFrame:
     """Decoded files with their header positions and data lines (one row per file)."""
     decoded = decode_files(history_files)
-    lines = _lines(F.col("text"))
-    header = F.transform(_fields(F.element_at(lines, 1)), lambda h: trim_ws(h))
+    lines = split_lines(F.col("text"))
+    header = F.transform(csv_fields(F.element_at(lines, 1)), lambda h: trim_ws(h))
     pos = resolve_header(F.col("header"))
     with_header = decoded.select(
         "path", "written_at", "encoding", "text",
@@ -143,7 +143,7 @@ def history_file_profile(history_files: DataFrame) -> DataFrame:
         F.when(F.col("text").isNotNull(), non_empty).cast("bigint").alias("n_lines"))
 
 
-def _cell(fields: Column, index: Column) -> Column:
+def cell_at(fields: Column, index: Column) -> Column:
     """Trimmed cell at a 1-based position; null when the column is absent."""
     return F.when(index > 0, trim_ws(F.try_element_at(fields, index)))
 
@@ -161,8 +161,8 @@ def history_cells(history_files: DataFrame) -> DataFrame:
     usable = parsed.where(F.col("text").isNotNull() & (F.col("i_band") > 0) & (F.col("i_holders") > 0)
                           & (F.col("i_pct") > 0))
     body = F.filter(F.transform("body", lambda ln: F.regexp_replace(ln, "\r$", "")), lambda ln: F.length(ln) > 0)
-    per_line = F.transform(F.transform(body, _fields), lambda f: F.struct(
-        *[_cell(f, F.col(f"i_{k}")).alias(k) for k in _CELLS]))
+    per_line = F.transform(F.transform(body, csv_fields), lambda f: F.struct(
+        *[cell_at(f, F.col(f"i_{k}")).alias(k) for k in _CELLS]))
     exploded = usable.select("path", "written_at", F.posexplode(per_line).alias("pos", "cells"))
     return exploded.select("path", "written_at", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                            *[F.col(f"cells.{k}").alias(k) for k in _CELLS])
