@@ -64,17 +64,21 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 
 
-# One CSV field: a quoted field (doubled quotes inside) or unquoted text up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the field after it: a quoted field (doubled quotes inside) or
+# unquoted text up to the next comma.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """CSV fields of one line, as an array of text.
 
-    One regular-expression pass per line; quoted fields lose their quotes and
-    doubled quotes inside them become single; an empty unquoted field is null.
+    One regular-expression pass per line.  The line gets a leading comma so
+    every field is matched together with the comma before it (no empty
+    matches, so an empty first field is kept).  Quoted fields lose their
+    quotes and doubled quotes inside them become single; an empty unquoted
+    field is null.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, lambda x: F.when(
         x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
         F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"'),

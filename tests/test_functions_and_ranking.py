@@ -95,3 +95,13 @@ def test_top_n_helpers(spark):
     assert [i for _, i in sorted(top)] == [16, 33, 50, 67, 84]
     per = top_n_per_group(df, ["g"], order, 3).collect()
     assert len(per) == 9 and max(r["rank"] for r in per) == 3
+
+
+def test_csv_fields(spark):
+    from holdscope.sources.history_files import csv_fields
+
+    lines = [',2026-07-10,7,,"1,234","a ""q"""', "a,b,", '"",x', "solo", ""]
+    df = spark.createDataFrame([(v,) for v in lines], "v string")
+    got = [r[0] for r in df.select(csv_fields(F.col("v"))).collect()]
+    assert got == [[None, "2026-07-10", "7", None, "1,234", 'a "q"'], ["a", "b", None], ["", "x"], ["solo"],
+                   [None]]
