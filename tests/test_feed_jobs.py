@@ -37,3 +37,18 @@ def test_change_report_reads_only_two_files(spark, capsys):
     assert "PushedFilters: [In(file_name" in plan
     assert "SortAggregate" not in plan
     assert dates.count() == 2
+
+
+def test_snapshot_ignores_row_order_and_partitioning(spark):
+    """The same feed rows, shuffled into a different number of partitions, give the same snapshot."""
+    from pyspark.sql import functions as F
+
+    from holdscope.operators import snapshot
+    from holdscope.sources import feed
+
+    folder = data_dir("odd")
+    rows = spark.read.parquet(f"{folder}/feed_rows.parquet")
+    shuffled = rows.withColumn("_k", F.rand(11)).repartition(7, "_k").drop("_k")
+    a = snapshot.normalize_feed(feed.rows_of_latest_files(rows))
+    b = snapshot.normalize_feed(feed.rows_of_latest_files(shuffled))
+    assert compare_rows(spark_rows(a), spark_rows(b)) is None
