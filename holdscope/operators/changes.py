@@ -54,7 +54,7 @@ def report_dates(dates: DataFrame) -> DataFrame:
 
 
 def compare_dates(panel: DataFrame, pairs: DataFrame, names: DataFrame | None,
-                  tiers: Sequence[str] = TIER_NAMES) -> DataFrame:
+                  tiers: Sequence[str] = TIER_NAMES, prefix: str = "pct_") -> DataFrame:
     """Current against previous values for every ``(date, prev_date)`` pair.
 
     One row per security with a value on ``date`` (and, when ``names`` is
@@ -65,9 +65,9 @@ def compare_dates(panel: DataFrame, pairs: DataFrame, names: DataFrame | None,
     """
     side, _ = measured_broadcast(pairs)
     curr = panel.join(side, "date").select(
-        "date", "prev_date", "stock_id", *[F.col(f"pct_{t}").alias(f"curr_{t}") for t in tiers])
+        "date", "prev_date", "stock_id", *[F.col(f"{prefix}{t}").alias(f"curr_{t}") for t in tiers])
     prev = panel.select("stock_id", F.col("date").alias("prev_date"),
-                        *[F.col(f"pct_{t}").alias(f"prev_{t}") for t in tiers])
+                        *[F.col(f"{prefix}{t}").alias(f"prev_{t}") for t in tiers])
     both = curr.join(prev, ["stock_id", "prev_date"], "left")
     if names is not None:
         both = both.join(names.select("stock_id", "stock_name"), "stock_id")
@@ -178,3 +178,20 @@ def listing_coverage(snapshot: DataFrame, dates: DataFrame, names: DataFrame) ->
     both = t.join(n, "stock_id", "full")
     return both.where(F.col("traded").isNull() | F.col("named").isNull()).select(
         "stock_id", F.when(F.col("named").isNull(), "unlisted").otherwise("absent").alias("status"))
+
+
+HOLDER_MEASURES = ["total_holders", "holders_100", "holders_400", "holders_1000"]
+
+
+def holder_count_changes(holder_trend: DataFrame, dates: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Holder counts on the two newest snapshot dates, per listed security, ranked by the largest fall.
+
+    ``curr_*``/``prev_*``/``diff_*`` for all holders and each tier's holders;
+    ``prev_*`` is null for a security absent on the previous date.  Rank 1 is
+    the biggest drop in all holders (nulls last, ties by code).
+    """
+    rows = compare_dates(holder_trend, newest_pair(dates), names, HOLDER_MEASURES, prefix="")
+    order = [F.col("diff_total_holders").asc_nulls_last(), F.col("stock_id").asc()]
+    ranked = rank_rows(rows, order)
+    return ranked.select("stock_id", "stock_name", *[f"{k}_{m}" for m in HOLDER_MEASURES
+                                                     for k in ("curr", "prev", "diff")], "rank")

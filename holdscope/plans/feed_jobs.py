@@ -170,6 +170,12 @@ def holder_count_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concentration.holder_count_trend(snapshot_all(spark, tables_dir))
 
 
+def holder_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holder counts between the two newest snapshots, ranked by the largest fall in holders."""
+    snap, dates = snapshot_newest(spark, tables_dir, 2)
+    return changes.holder_count_changes(concentration.holder_count_trend(snap), dates, names(spark, tables_dir))
+
+
 def latest_tier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concentration.latest_tier_values(concentration_trend(spark, tables_dir))
 

@@ -345,3 +345,19 @@ SELECT stock_id, date, total_holders, holders_100, holders_400, holders_1000,
        {_ratio('holders_400', 'total_holders')} AS holder_pct_400,
        {_ratio('holders_1000', 'total_holders')} AS holder_pct_1000
 FROM t"""
+
+_HOLDER_MEASURES = ("total_holders", "holders_100", "holders_400", "holders_1000")
+
+HOLDER_COUNT_CHANGES_SQL = (
+    "WITH " + NAMES_CTES + ", hct AS (" + HOLDER_COUNT_TREND_SQL + ")" +
+    ", snap_dates AS (" + _with(SNAPSHOT_CTES) + " SELECT date FROM snap_dates)" + "," + _NEWEST_PAIR + """,
+cmp AS (
+  SELECT c.stock_id, n.stock_name, """ + ", ".join(
+        f"c.{m} AS curr_{m}, v.{m} AS prev_{m}, c.{m} - v.{m} AS diff_{m}" for m in _HOLDER_MEASURES) + """
+  FROM pair p
+  JOIN hct c ON c.date = p.date
+  JOIN names n ON n.stock_id = c.stock_id
+  LEFT JOIN hct v ON v.stock_id = c.stock_id AND v.date = p.prev_date
+)
+SELECT *, CAST(row_number() OVER (ORDER BY diff_total_holders ASC NULLS LAST, stock_id) AS INTEGER) AS rank
+FROM cmp""")
