@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-import history_reference as ref
+import bruteforce as ref
 from holdscope.operators import history
 from holdscope.plans import history_jobs
 from holdscope.sources import history_files

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import history_reference as ref
+import bruteforce as ref
 from holdscope.operators import ingest
 from holdscope.plans import history_jobs
 from holdscope.sources import pages
