@@ -94,23 +94,29 @@ def _blank(c: Column) -> Column:
 def feed_value_audit(feed_rows: DataFrame) -> DataFrame:
     """Per landed file: lines, blank and unreadable cells, scientific notation and repeated lines.
 
-    Exact repeats are first collapsed with their multiplicity (keyed by the
-    whole row, so no key is hot), then summed per file.
+    A repeated line is an exact copy of another, and copies share their file
+    and line number, so lines are counted per ``(file_name, line_no)`` with
+    the cell checks done before the shuffle: only small flags cross it, and
+    the per-file sums are partial aggregates.
     """
-    cols = [c for c in feed_rows.columns]
-    distinct_rows = feed_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     shares = F.col("shares")
-    blank_h = _blank(F.col("holders"))
     blank_s = _blank(shares)
-    bad_s = ~blank_s & parse_whole(shares).isNull()
-    sci_s = ~blank_s & shares.rlike("[Ee]")
+    flags = feed_rows.select(
+        "file_name", "line_no",
+        _blank(F.col("holders")).cast("int").alias("blank_h"),
+        blank_s.cast("int").alias("blank_s"),
+        (~blank_s & parse_whole(shares).isNull()).cast("int").alias("bad_s"),
+        (~blank_s & shares.rlike("[Ee]")).cast("int").alias("sci_s"),
+    )
+    per_line = flags.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(c).alias(c) for c in ("blank_h", "blank_s", "bad_s", "sci_s")])
     n = F.col("copies")
-    per_file = distinct_rows.groupBy("file_name").agg(
+    per_file = per_line.groupBy("file_name").agg(
         F.sum(n).alias("n_lines"),
-        F.sum(F.when(blank_h, n).otherwise(0)).alias("blank_holders"),
-        F.sum(F.when(blank_s, n).otherwise(0)).alias("blank_shares"),
-        F.sum(F.when(bad_s, n).otherwise(0)).alias("bad_shares"),
-        F.sum(F.when(sci_s, n).otherwise(0)).alias("sci_shares"),
+        F.sum(n * F.col("blank_h")).alias("blank_holders"),
+        F.sum(n * F.col("blank_s")).alias("blank_shares"),
+        F.sum(n * F.col("bad_s")).alias("bad_shares"),
+        F.sum(n * F.col("sci_s")).alias("sci_shares"),
         F.sum(n - 1).alias("dup_lines"),
     )
     return per_file.select("file_name", *[F.col(c).cast("bigint") for c in
