@@ -74,6 +74,13 @@ def history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics(spark, tables_dir)
 
 
+def history_metrics_for_ids(spark: SparkSession, tables_dir: str, ids, as_written: bool = False) -> DataFrame:
+    """History metrics of chosen codes only, matched exactly as text after trimming the requested ids."""
+    wanted = sorted({str(i).strip() for i in ids if i is not None})
+    rows = main_rows(spark, tables_dir).where(F.col("stock_id").isin(wanted))
+    return history.history_metrics(rows, as_written=as_written)
+
+
 def history_metrics_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_metrics(main_rows(spark, tables_dir), as_written=True)
 

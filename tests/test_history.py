@@ -228,3 +228,11 @@ def test_header_variants_and_encodings(spark):
     assert (m.pct_100, m.pct_400, m.pct_1000, m.total_holders, m.holder_pct_100) == (100.0, 100.0, 100.0, 1, 100.0)
     assert not any(history.over_100_audit(history_files.history_load(files).where(F.col("date").isNotNull()))
                    .collect()[0][1:])
+
+
+def test_metrics_for_ids(spark):
+    folder = data_dir("sf0.01")
+    every = spark_rows(history_jobs.history_metrics(spark, folder))
+    chosen = spark_rows(history_jobs.history_metrics_for_ids(spark, folder, [" 1041 ", "1"]))
+    assert compare_rows(chosen, [r for r in every if r[0] in ("1041", "1")]) is None
+    assert history_jobs.history_metrics_for_ids(spark, folder, ["000001"]).count() == 0
