@@ -112,7 +112,7 @@ def _leaks(block: Block, column: pa.Array, least: float) -> Iterator[tuple[int,
         order = np.lexsort((j, item, row[i]))
         i, item, j = i[order], item[order], j[order]
         cuts = np.flatnonzero((np.diff(row[i], prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(i)], strict=True):
+        for a, b in zip(cuts.tolist(), np.append(cuts, len(i))[1:].tolist(), strict=True):
             need = least * block.length[item[a]]
             # Each seed covers five words at most.
             if (1 + np.count_nonzero(np.diff(j[a:b]))) * SEED_WORDS >= need:
