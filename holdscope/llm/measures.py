@@ -25,7 +25,7 @@ def lines(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(part.data == 10)
     filled = np.diff(part.bounds) > 0
     start = np.union1d(part.bounds[:-1][filled], np.setdiff1d(breaks + 1, part.bounds))
-    return start, np.append(start[1:], len(part.data))
+    return start, np.append(start, len(part.data))[1:]
 
 
 def again(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -94,7 +94,7 @@ def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.n
             cut[bounds[i]:bounds[i + 1]] = False
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         start = np.flatnonzero(cut)
-        end = np.append(start[1:], len(data))
+        end = np.append(start, len(data))[1:]
         keys, first, which = np.unique(SpanHashes(data)(start, end), return_index=True, return_inverse=True)
         raw, known = data.tobytes(), _KNOWN.setdefault(vocabulary, {})
         if len(known) > MOST_KNOWN:
