@@ -28,6 +28,7 @@ LEAST_SHARED_BYTES = 1000
 FILE_BYTES = 16 << 20
 RANGE_BYTES = 32 << 20
 _BUCKETS = 4096
+_READ_BYTES = 8192
 _EMPTY_MEMBER = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\xff\x03\x00\x00\x00\x00\x00\x00\x00\x00\x00"
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
 
@@ -149,10 +150,15 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES, ra
 
 
 def _members(content: memoryview) -> Iterator[bytes]:
-    while content:
-        unpacker = zlib.decompressobj(31)
-        yield unpacker.decompress(content)
-        content = content[len(content) - len(unpacker.unused_data):]
+    at = 0
+    while at < len(content):
+        unpacker, pieces = zlib.decompressobj(31), []
+        # Small steps, as what follows a member is copied each time.
+        while not unpacker.eof and at < len(content):
+            step = content[at:at + _READ_BYTES]
+            pieces.append(unpacker.decompress(step))
+            at += len(step) - len(unpacker.unused_data)
+        yield b"".join(pieces)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
