@@ -39,7 +39,7 @@ _WIDE_SPACES = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A
 _ENCODERS: dict = {}
 # Words that a worker process has encoded before, and how many it remembers.
 _KNOWN: dict = {}
-MOST_KNOWN = 600_000
+MOST_KNOWN = 400_000
 
 
 @dataclass(frozen=True)
