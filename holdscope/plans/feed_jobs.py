@@ -18,7 +18,6 @@ from holdscope.operators import changes, concentration, snapshot
 from holdscope.operators.joins import measured_broadcast
 from holdscope.session import run_folder
 from holdscope.sources import exports, feed, securities
-from holdscope.sources.snapshot_files import read_snapshot_files
 from holdscope.sources.tables import FEED_ROWS, SECURITY_LIST, read_table
 
 DEFAULT_TREND_IDS = ("000001",)
@@ -115,7 +114,7 @@ def snapshot_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     """Snapshot -> per-date CSV files with BOM under year folders -> read back and typed."""
     out = run_folder(spark, "snapshot-csv")
     exports.write_snapshot_csv(snapshot_all(spark, tables_dir), out)
-    return read_snapshot_files(spark, out)
+    return exports.read_snapshot_csv(spark, out)
 
 
 # ---- feed audits ------------------------------------------------------------
@@ -213,10 +212,9 @@ def report_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change report -> one CSV with BOM -> read back as text and converted to the report's types."""
     path = run_folder(spark, "change-report")
     exports.write_report_csv(change_report_frame(spark, tables_dir), path)
-    raw = exports.strip_bom(exports.read_csv_as_text(spark, path, changes.REPORT_COLUMNS))
     types = {c: "double" for c in changes.REPORT_COLUMNS}
     types.update(stock_id="string", stock_name="string", rank="int")
-    return exports.cast_columns(raw, types)
+    return exports.read_report_csv(spark, path, types)
 
 
 def top_report_rows(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:

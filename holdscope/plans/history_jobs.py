@@ -164,15 +164,19 @@ def refresh_frame(spark: SparkSession, tables_dir: str, incremental: bool = True
     return ingest.upsert_history(stored, rows)
 
 
-def write_refreshed(merged: DataFrame, root: str) -> None:
-    """Write the merged history of the securities a run touched (those with page rows)."""
+def write_refreshed(merged: DataFrame, root: str, everything: bool = False) -> None:
+    """Write the merged history of every security, or only of those a run touched (with page rows)."""
+    if everything:
+        exports.write_history_csv(merged, root)
+        return
     touched = merged.where(F.col("source") == "page").select("stock_id").distinct()
     exports.write_history_csv(merged.join(touched, "stock_id", "left_semi"), root)
 
 
 def _refresh_and_write(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     merged = refresh_frame(spark, tables_dir, **kw).checkpoint(eager=True)
-    write_refreshed(merged, run_folder(spark, "history-store"))
+    # A rebuild writes the whole store, a refresh the securities that it changes.
+    write_refreshed(merged, run_folder(spark, "history-store"), everything=not kw.get("incremental", True))
     return merged
 
 

@@ -101,6 +101,8 @@ def rows_of_latest_files(feed_rows: DataFrame, winners: DataFrame | None = None)
 def rows_of_files(feed_rows: DataFrame, file_dates: dict[str, object]) -> DataFrame:
     """Feed rows of a few named files, with their dates; the names reach the scan as a filter."""
     names = list(file_dates)
+    if not names:
+        return feed_rows.where(F.lit(False)).withColumn("date", F.lit(None).cast("date"))
     mapping = F.create_map(*[x for name in names for x in (F.lit(name), F.lit(file_dates[name]))])
     return (feed_rows.where(F.col("file_name").isin(names))
             .withColumn("date", mapping[F.col("file_name")].cast("date")))
