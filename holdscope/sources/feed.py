@@ -73,12 +73,18 @@ def feed_file_catalog(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(catalog: DataFrame) -> DataFrame:
+def latest_files(catalog: DataFrame, count_kept: bool = True) -> DataFrame:
     """The file that counts for each date: greatest landed_at, then greatest file_name."""
-    best = catalog.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.max(F.struct("landed_at", "file_name", "n_kept")).alias("w"))
-    return best.select("date", F.col("w.file_name").alias("file_name"), F.col("w.landed_at").alias("landed_at"),
-                       F.col("w.n_kept").alias("n_kept"))
+    columns = ["landed_at", "file_name"] + ["n_kept"] * count_kept
+    best = catalog.where(F.col("date").isNotNull()).groupBy("date").agg(F.max(F.struct(*columns)).alias("w"))
+    return best.select("date", *(F.col(f"w.{c}").alias(c) for c in columns))
+
+
+def files_with_rows(feed_rows: DataFrame, files: list[str]) -> set[str]:
+    """Those of a few named files of which a snapshot keeps a row; only their codes and levels are read."""
+    kept = kept_in_snapshot(feed_stock_id(), feed_level())
+    rows = feed_rows.where(F.col("file_name").isin(files)).where(kept)
+    return {r["file_name"] for r in rows.select("file_name").distinct().collect()}
 
 
 def snapshot_dates(winners: DataFrame) -> DataFrame:

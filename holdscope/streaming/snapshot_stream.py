@@ -3,16 +3,21 @@
 A file-source stream reads landed feed rows; every micro-batch is merged by
 ``foreachBatch``:
 
-1. The batch's rows of snapshot-named files are appended to a landed-rows
-   table partitioned by the file's data date and the batch id.  Writing a
-   batch again (a replay after a failure) overwrites exactly its own
-   partitions, so the append is idempotent.
-2. For every date the batch touched, the snapshot is rebuilt from all landed
-   rows of that date: the latest-landed file wins, whatever order files
-   arrived in, so late files of any age are accepted and no watermark is
-   used.  Only those date partitions of the store are replaced.
-3. With a report folder, the change report is recomputed from the store's
-   two newest date partitions and rewritten.
+1. The batch's rows of snapshot-named files are added to a landed-rows table,
+   and one row per file to a manifest: its lowest line with that line's data
+   date, its landing time and how many rows a snapshot keeps.  Both are
+   partitioned by batch, so a replay after a failure overwrites exactly what
+   it wrote before.  A file may arrive spread over several batches; its parts
+   meet in the manifest.
+2. Every date that a file of the batch has, or had before, is rebuilt from the
+   file that now counts for it: the latest landed, whatever order files
+   arrived in.  Late files of any age are accepted and no watermark is used.
+   Other date partitions of the store stay as they are.
+3. With a report folder, the change report is recomputed from the two newest
+   dates and rewritten.
+
+Readers take the dates from the manifest, so a date whose newest file keeps
+no row is gone from the store although its old partition is still on disk.
 
 The stream's checkpoint records which files were processed, so a stop and
 restart resumes without loss or duplicates.
@@ -20,7 +25,9 @@ restart resumes without loss or duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,59 +42,94 @@ FEED_SCHEMA = ("file_name string, line_no bigint, data_date string, code string,
 STORE_SCHEMA = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2), year int, date date"
 
 
-def _landed_path(store: str) -> str:
-    return store.rstrip("/") + "/landed"
+LANDED_SCHEMA = FEED_SCHEMA + ", file_day string, batch bigint"
+MANIFEST_SCHEMA = ("file_name string, first_line bigint, data_date string, landed_at timestamp_ntz, n_kept bigint, "
+                   "batch bigint")
+
+
+def _table(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/{name}"
+
+
+def _replace_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def _file_day() -> Column:
+    """The day in a file's name: the same for all parts of a file, so they share a partition."""
+    return F.regexp_extract("file_name", feed.FEED_FILE_NAME, 2)
+
+
+def _files(manifest: DataFrame) -> DataFrame:
+    """One row per landed file over all its parts, dated by its lowest line."""
+    whole = manifest.groupBy("file_name").agg(
+        F.min_by("data_date", "first_line").alias("data_date"), F.max("landed_at").alias("landed_at"),
+        F.sum("n_kept").alias("n_kept"))
+    return whole.select("file_name", parse_yyyymmdd("data_date").alias("date"), "landed_at", "n_kept")
 
 
-def _snapshot_path(store: str) -> str:
-    return store.rstrip("/") + "/snapshot"
+def _manifest(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(_table(store, "manifest"))
+
+
+def stored_dates(spark: SparkSession, store: str) -> list[date]:
+    """Dates that have a snapshot, oldest first (one a week, so a short list)."""
+    kept = feed.snapshot_dates(feed.latest_files(_files(_manifest(spark, store))))
+    return sorted(r["date"] for r in kept.collect())
+
+
+def _snapshot_of(spark: SparkSession, store: str, dates: list[date]) -> DataFrame:
+    df = spark.read.schema(STORE_SCHEMA).parquet(_table(store, "snapshot"))
+    return df.where(F.col("date").isin(dates)).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The snapshot store written by the stream, typed."""
-    df = spark.read.schema(STORE_SCHEMA).parquet(_snapshot_path(store))
-    return df.select(*snapshot.SNAPSHOT_COLUMNS)
+    return _snapshot_of(spark, store, stored_dates(spark, store))
+
+
+def _land(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Add a batch's rows to the landed rows and its files to the manifest."""
+    spark = batch.sparkSession
+    rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
+    rows = rows.withColumn("file_day", _file_day()).withColumn("batch", F.lit(int(batch_id)))
+    _replace_partitions(rows.hint("rebalance", "file_day"), _table(store, "landed"), "batch", "file_day")
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == int(batch_id))
+    kept = feed.kept_in_snapshot(feed.feed_stock_id(), feed.feed_level())
+    files = landed.groupBy("file_name").agg(
+        F.min("line_no").alias("first_line"), F.min_by("data_date", "line_no").alias("data_date"),
+        F.max("landed_at").alias("landed_at"), F.count_if(kept).alias("n_kept"))
+    _replace_partitions(files.withColumn("batch", F.lit(int(batch_id))), _table(store, "manifest"), "batch")
 
 
 def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFrame | None = None,
                      report_path: str | None = None) -> None:
     """Merge one micro-batch of landed feed rows into the store (idempotent per batch id)."""
     spark = batch.sparkSession
-    rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
-    # The file's date comes from its lowest line within the batch (a file is one date).
-    dates = rows.groupBy("file_name").agg(F.min_by("data_date", "line_no").alias("d"))
-    file_dates, _ = measured_broadcast(dates.select("file_name", parse_yyyymmdd("d").alias("file_date")))
-    dated = rows.join(file_dates, "file_name").where(F.col("file_date").isNotNull())
-    dated = dated.withColumn("batch", F.lit(int(batch_id)))
-    dated = dated.persist()
-    touched = [r["file_date"] for r in dated.select("file_date").distinct().collect()]
-    if touched:
-        (dated.repartition("file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_date", "batch").parquet(_landed_path(store)))
-    dated.unpersist()
-    if not touched:
-        return
-    landed = spark.read.parquet(_landed_path(store)).where(F.col("file_date").isin(touched))
-    catalog = feed.feed_file_catalog(landed)
-    winners = feed.latest_files(catalog).select("file_name", "date")
-    chosen = landed.join(measured_broadcast(winners)[0], "file_name")
-    snap = snapshot.normalize_feed(chosen)
+    _land(batch, batch_id, store)
+    manifest = _manifest(spark, store)
+    mine = F.col("batch") == int(batch_id)
+    now, before = _files(manifest), _files(manifest.where(~mine))
+    touched = now.select("file_name", "date").unionByName(before.select("file_name", "date")).join(
+        manifest.where(mine).select("file_name"), "file_name", "left_semi").select("date").distinct()
+    winners = feed.latest_files(now).where(F.col("n_kept") > 0).join(touched, "date", "left_semi")
+    side, _ = measured_broadcast(winners.select("file_name", "date", _file_day().alias("file_day")))
+    days = [r["file_day"] for r in side.select("file_day").distinct().collect()]
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("file_day").isin(days))
+    snap = snapshot.normalize_feed(landed.drop("file_day").join(side.drop("file_day"), "file_name"))
     out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
         "year", "date")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "date").parquet(_snapshot_path(store)))
+    _replace_partitions(out, _table(store, "snapshot"), "year", "date")
     if report_path is not None:
         write_report_from_store(spark, store, names, report_path)
 
 
 def write_report_from_store(spark: SparkSession, store: str, names: DataFrame | None, report_path: str) -> None:
     """Recompute the change report from the store's two newest dates and rewrite it."""
-    stored = read_store(spark, store)
-    newest = [r["date"] for r in stored.select("date").distinct().orderBy(F.desc("date")).limit(2).collect()]
-    two = stored.where(F.col("date").isin(newest))
-    dates = two.select("date").distinct()
-    report = changes.change_report(concentration.concentration_panel(two), dates, names)
-    report.write.mode("overwrite").parquet(report_path)
+    newest = stored_dates(spark, store)[-2:]
+    dates = spark.createDataFrame([(d,) for d in newest], "date date")
+    panel = concentration.concentration_panel(_snapshot_of(spark, store, newest))
+    changes.change_report(panel, dates, names).write.mode("overwrite").parquet(report_path)
 
 
 def start_snapshot_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
