@@ -4,7 +4,7 @@
 never ``date - 7`` and never a security's own previous row: a security
 missing on the previous date has no previous value even if it traded
 earlier.  Date pairs are a small table (one row per snapshot date) joined to
-the per-security panel; the panel is never self-joined across all dates.
+the per-security panel, where the previous value is the row before.
 """
 
 from __future__ import annotations
@@ -60,15 +60,18 @@ def compare_dates(panel: DataFrame, pairs: DataFrame, names: DataFrame | None,
     One row per security with a value on ``date`` (and, when ``names`` is
     given, listed there), with ``curr_*``, ``prev_*`` and ``diff_*`` per tier;
     ``prev_*`` is null when the security has no value on ``prev_date``.
+    ``panel`` holds no date between those of a pair, so a security's value on
+    ``prev_date`` can only be its row before, and the panel is built once.
     The pairs table has one row per snapshot date; it is measured and
     broadcast when within the row limit.
     """
     side, _ = measured_broadcast(pairs)
-    curr = panel.join(side, "date").select(
-        "date", "prev_date", "stock_id", *[F.col(f"{prefix}{t}").alias(f"curr_{t}") for t in tiers])
-    prev = panel.select("stock_id", F.col("date").alias("prev_date"),
-                        *[F.col(f"{prefix}{t}").alias(f"prev_{t}") for t in tiers])
-    both = curr.join(prev, ["stock_id", "prev_date"], "left")
+    values = [F.col(f"{prefix}{t}").alias(t) for t in tiers]
+    before = F.lag(F.struct("date", *values)).over(Window.partitionBy("stock_id").orderBy("date"))
+    both = panel.select("date", "stock_id", F.struct(*values).alias("_now"), before.alias("_before")).join(side, "date")
+    had = F.col("stock_id").isNotNull() & (F.col("_before.date") == F.col("prev_date"))
+    both = both.select("date", "prev_date", "stock_id", *[F.col(f"_now.{t}").alias(f"curr_{t}") for t in tiers],
+                       *[F.when(had, F.col(f"_before.{t}")).alias(f"prev_{t}") for t in tiers])
     if names is not None:
         both = both.join(names.select("stock_id", "stock_name"), "stock_id")
     else:

@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdscope.functions.bands import (
+    BAND_LOWER_BOUNDS,
     TIERS,
+    TOP_BAND_LEVEL,
     band_lower_bound,
     is_adjustment_label,
     is_summary_label,
@@ -201,6 +203,35 @@ def history_store_merge(loaded: DataFrame) -> DataFrame:
     return best.select("stock_id", "date", "band_label", "v.seq", "v.holders", "v.shares", "v.pct", "v.path")
 
 
+def feed_agreement(merged: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Stored history against the snapshot, band by band, per security and date that both hold.
+
+    ``n_compared`` counts levels on both sides, the other columns those whose
+    values differ (a null differs from any number).  Where a history date
+    spells one band in several ways, each spelling has to agree.
+    """
+    values = F.struct("holders", "shares", "pct")
+    bound = band_lower_bound("band_label")
+    level = F.array_position(F.array(*[F.lit(b).cast("bigint") for b in BAND_LOWER_BOUNDS]), bound).cast("int")
+    stored = merged.where(bound > 0).select("stock_id", "date", level.alias("level"), values.alias("stored"),
+                                            F.lit(None).alias("fed"))
+    fed = snapshot.where(F.col("level").between(1, TOP_BAND_LEVEL)).select(
+        "stock_id", "date", "level", F.lit(None).alias("stored"), values.alias("fed"))
+    both = stored.unionByName(fed).where(F.col("stock_id").isNotNull()).repartition("stock_id", "date")
+    levels = both.groupBy("stock_id", "date", "level").agg(
+        F.collect_set("stored").alias("stored"), F.max("fed").alias("fed"))
+    has_stored, has_fed = F.size("stored") > 0, F.col("fed").isNotNull()
+
+    def differs(name: str) -> Column:
+        return has_fed & F.exists("stored", lambda s: ~s[name].eqNullSafe(F.col("fed")[name]))
+
+    per = levels.groupBy("stock_id", "date").agg(
+        F.bool_or(has_stored).alias("_stored"), F.bool_or(has_fed).alias("_fed"),
+        F.count_if(has_stored & has_fed).alias("n_compared"),
+        *[F.count_if(differs(c)).alias(f"{c}_mismatch") for c in ("holders", "shares", "pct")])
+    return per.where("_stored and _fed").drop("_stored", "_fed")
+
+
 def band_label_profile(labels: DataFrame) -> DataFrame:
     """Every distinct band label (null as one) with its lower bound, summary flag and row count."""
     per = labels.groupBy("band_label").agg(F.count(F.lit(1)).alias("n_rows"))

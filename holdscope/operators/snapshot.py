@@ -78,11 +78,10 @@ def feed_conflicts(feed_rows: DataFrame) -> DataFrame:
     side, _ = measured_broadcast(catalog)
     rows = feed_rows.where(is_feed_file()).join(side, "file_name")
     typed = typed_feed(rows)
-    # Collapse exact repeats per file map-side, then count files and versions per key.
-    versions = typed.select(*SNAPSHOT_KEY, "file_name", "holders", "shares", "pct").distinct()
-    per_key = versions.groupBy(*SNAPSHOT_KEY).agg(
-        F.count_distinct("file_name").alias("n_files"),
-        F.count_distinct(F.struct("holders", "shares", "pct")).alias("n_versions"),
+    # Sets stay as small as the number of times a date landed.
+    per_key = typed.groupBy(*SNAPSHOT_KEY).agg(
+        F.size(F.collect_set("file_name")).cast("bigint").alias("n_files"),
+        F.size(F.collect_set(F.struct("holders", "shares", "pct"))).cast("bigint").alias("n_versions"),
     )
     return per_key.where(F.col("n_versions") > 1)
 

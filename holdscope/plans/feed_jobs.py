@@ -33,17 +33,31 @@ def names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return securities.security_names(read_table(spark, tables_dir, SECURITY_LIST))
 
 
-def winning_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The file that counts for each snapshot date, computed once and checkpointed (one row per date)."""
-    catalog = feed.feed_file_catalog(_feed(spark, tables_dir))
-    winners, _ = measured_broadcast(feed.latest_files(catalog))
-    return winners
+def winning_files(spark: SparkSession, tables_dir: str, count_kept: bool = True) -> DataFrame:
+    """The file that counts for each snapshot date, computed once and checkpointed (one row per date).
+
+    Without ``count_kept`` there is no ``n_kept``, and no code or level is
+    read to find the files.
+    """
+    winners = feed.latest_files(feed.feed_file_catalog(_feed(spark, tables_dir)), count_kept)
+    return measured_broadcast(winners)[0]
 
 
-def kept_winners(winners: DataFrame, k: int, newest: bool = True) -> list:
-    """The ``k`` newest (or oldest) winning files that keep at least one snapshot row."""
+def kept_winners(feed_rows: DataFrame, winners: DataFrame, k: int, newest: bool = True) -> list:
+    """The ``k`` newest (or oldest) winning files that keep at least one snapshot row.
+
+    Candidates are looked at from that end, twice as many each time, until
+    ``k`` are found; normally the first look is enough.
+    """
     order = F.desc("date") if newest else F.asc("date")
-    return winners.where(F.col("n_kept") > 0).orderBy(order).limit(k).collect()
+    found, left, look = [], winners, k
+    while len(found) < k and (some := left.orderBy(order).limit(look).collect()):
+        kept = feed.files_with_rows(feed_rows, [r["file_name"] for r in some])
+        found += [r for r in some if r["file_name"] in kept]
+        last = F.lit(some[-1]["date"])
+        left = winners.where(F.col("date") < last if newest else F.col("date") > last)
+        look *= 2
+    return found[:k]
 
 
 def snapshot_dates(winners: DataFrame) -> DataFrame:
@@ -71,42 +85,51 @@ def snapshot_newest(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[D
     The newest winning files (at most ``k``) are picked first and their names
     filtered at the scan, so other dates are never parsed.
     """
-    winners = winning_files(spark, tables_dir)
-    return _snapshot_of(spark, tables_dir, winners, kept_winners(winners, k))
+    winners = winning_files(spark, tables_dir, count_kept=False)
+    return _snapshot_of(spark, tables_dir, winners, kept_winners(_feed(spark, tables_dir), winners, k))
 
 
 def snapshot_span(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed snapshot of the oldest and newest dates only, and those dates."""
-    winners = winning_files(spark, tables_dir)
-    ends = kept_winners(winners, 1, newest=False) + kept_winners(winners, 1)
+    winners, rows = winning_files(spark, tables_dir, count_kept=False), _feed(spark, tables_dir)
+    ends = kept_winners(rows, winners, 1, newest=False) + kept_winners(rows, winners, 1)
     return _snapshot_of(spark, tables_dir, winners, ends)
 
 
 # ---- snapshot store ---------------------------------------------------------
 
-def write_snapshot_store(snap: DataFrame, store: str) -> None:
-    """Write the snapshot store partitioned by year and date; a rerun replaces only the dates it carries.
+def write_snapshot_store(snap: DataFrame, winners: DataFrame, store: str) -> None:
+    """Write snapshot rows partitioned by year and date; a rerun replaces only the dates it carries.
 
     The rebalance hint lets adaptive execution pack each date into few files
-    of the advisory size, splitting dates that are large.
+    of the advisory size, splitting dates that are large.  The dates of
+    ``winners`` are written beside the rows, so that a date whose newest file
+    keeps no row any more is known to be empty.
     """
     out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
         "year", "date")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "date").parquet(store))
+    # One short row per date.
+    dates = winners.select("date", "n_kept").coalesce(1)
+    for df, name, keys in ((out, "rows", ["year", "date"]), (dates, "dates", ["date"])):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(f"{store.rstrip('/')}/{name}"))
 
 
 def read_snapshot_store(spark: SparkSession, store: str) -> DataFrame:
     """Read the snapshot store; partition values keep their declared types."""
     schema = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2), year int, date date"
-    df = spark.read.schema(schema).parquet(store)
-    return df.select(*snapshot.SNAPSHOT_COLUMNS)
+    dates = spark.read.schema("n_kept bigint, date date").parquet(f"{store.rstrip('/')}/dates")
+    held = [r["date"] for r in feed.snapshot_dates(dates).collect()]
+    df = spark.read.schema(schema).parquet(f"{store.rstrip('/')}/rows")
+    return df.where(F.col("date").isin(held)).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def feed_to_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed files -> typed weekly snapshot store (written), read back from the store."""
     store = run_folder(spark, "snapshot-store")
-    write_snapshot_store(snapshot_all(spark, tables_dir), store)
+    winners = winning_files(spark, tables_dir)
+    rows = feed.rows_of_latest_files(_feed(spark, tables_dir), winners)
+    write_snapshot_store(snapshot.normalize_feed(rows), winners, store)
     return read_snapshot_store(spark, store)
 
 

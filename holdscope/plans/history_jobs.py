@@ -68,6 +68,11 @@ def history_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_store_merge(loaded(spark, tables_dir))
 
 
+def history_feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where stored history and the market feed hold the same security and date: bands whose values differ."""
+    return history.feed_agreement(history_store_merge(spark, tables_dir), feed_jobs.snapshot_all(spark, tables_dir))
+
+
 # ---- metrics ----------------------------------------------------------------
 
 def history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,11 +153,8 @@ def missing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.missing_history(p.select("stock_id"), offered, main_rows(spark, tables_dir))
 
 
-def refresh_frame(spark: SparkSession, tables_dir: str, incremental: bool = True,
-                  codes: list[str] | None = None) -> DataFrame:
-    """Stored main-store rows upserted with page rows (of missing pairs only when ``incremental``)."""
-    p = _pages(spark, tables_dir)
-    stored = main_rows(spark, tables_dir)
+def _merged(p: DataFrame, stored: DataFrame, incremental: bool, codes: list[str] | None) -> DataFrame:
+    """``stored`` upserted with the rows of pages ``p`` (of missing pairs only when ``incremental``)."""
     rows = pages.typed_page_rows(pages.page_rows(p))
     if codes is not None:
         stored = stored.where(F.col("stock_id").isin(codes))
@@ -164,33 +166,50 @@ def refresh_frame(spark: SparkSession, tables_dir: str, incremental: bool = True
     return ingest.upsert_history(stored, rows)
 
 
-def write_refreshed(merged: DataFrame, root: str, everything: bool = False) -> None:
-    """Write the merged history of every security, or only of those a run touched (with page rows)."""
-    if everything:
-        exports.write_history_csv(merged, root)
-        return
-    touched = merged.where(F.col("source") == "page").select("stock_id").distinct()
-    exports.write_history_csv(merged.join(touched, "stock_id", "left_semi"), root)
+def refresh_frame(spark: SparkSession, tables_dir: str, incremental: bool = True,
+                  codes: list[str] | None = None) -> DataFrame:
+    """Stored main-store rows upserted with page rows (not written)."""
+    return _merged(_pages(spark, tables_dir), main_rows(spark, tables_dir), incremental, codes)
 
 
-def _refresh_and_write(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    merged = refresh_frame(spark, tables_dir, **kw).checkpoint(eager=True)
-    # A rebuild writes the whole store, a refresh the securities that it changes.
-    write_refreshed(merged, run_folder(spark, "history-store"), everything=not kw.get("incremental", True))
+def start_history_store(spark: SparkSession, tables_dir: str, store: str, incremental: bool = True,
+                        codes: list[str] | None = None) -> DataFrame:
+    """Begin a history store: the merged history of every security, one CSV file each."""
+    merged = refresh_frame(spark, tables_dir, incremental, codes).checkpoint()
+    exports.write_history_csv(merged, store)
+    return merged
+
+
+def read_history_store(spark: SparkSession, store: str) -> DataFrame:
+    """A history store's rows, read by the loading rules of stored files."""
+    return history_files.history_load(exports.read_files_as_history_input(spark, store))
+
+
+def update_history_store(spark: SparkSession, saved_pages: DataFrame, store: str, incremental: bool = True) -> DataFrame:
+    """Merge saved pages into a history store that ``start_history_store`` began.
+
+    Only files of securities that gain page rows are replaced, so a second run
+    with the same pages changes nothing.  Pairs still missing are found again
+    by the next run.
+    """
+    stored = read_history_store(spark, store).where(F.col("date").isNotNull())
+    merged = _merged(saved_pages, stored, incremental, None).checkpoint()
+    touched = merged.where(F.col("source") == "page").select("stock_id").distinct()
+    exports.write_history_csv(merged.join(touched, "stock_id", "left_semi"), store)
     return merged
 
 
 def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _refresh_and_write(spark, tables_dir, incremental=True)
+    return start_history_store(spark, tables_dir, run_folder(spark, "history-store"))
 
 
 def history_full_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _refresh_and_write(spark, tables_dir, incremental=False)
+    return start_history_store(spark, tables_dir, run_folder(spark, "history-store"), incremental=False)
 
 
 def watchlist_history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = [r["stock_id"] for r in feed_jobs.watchlist_codes(spark, tables_dir).collect()]
-    return _refresh_and_write(spark, tables_dir, incremental=True, codes=codes)
+    return start_history_store(spark, tables_dir, run_folder(spark, "history-store"), codes=codes)
 
 
 def refreshed_history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,5 +220,4 @@ def history_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshed history -> one CSV per security in the stored layout -> read back by the loading rules."""
     root = run_folder(spark, "history-export")
     exports.write_history_csv(refresh_frame(spark, tables_dir), root)
-    back = history_files.history_load(exports.read_files_as_history_input(spark, root))
-    return back.select("stock_id", "date", "band_label", "seq", "holders", "shares", "pct")
+    return read_history_store(spark, root).select("stock_id", "date", "band_label", "seq", "holders", "shares", "pct")
