@@ -66,13 +66,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _steps(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if not _POWERS or len(_POWERS[0]) < n:
-        _POWERS.clear()
-        for base in (_BASE, _BASE_INVERSE):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS.append(np.cumprod(steps))
+    # Only those for a usual slice are remembered: a worker would keep a long text's for the rest of its life.
+    if n > SLICE_BYTES + 1:
+        return _steps(_BASE, n), _steps(_BASE_INVERSE, n)
+    if not _POWERS:
+        _POWERS.extend(_steps(base, SLICE_BYTES + 1) for base in (_BASE, _BASE_INVERSE))
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
