@@ -59,20 +59,21 @@ def judge(docs: DataFrame, host: str = "source", most_texts: int = MOST_TEXTS_A_
         "")).alias("host"), "text")
     shape = ("doc_id long, host string, text long, " + ", ".join(f"{c} long" for c in BASE)
              + ", lines array<long>, sizes array<long>")
-    profile = rows.mapInArrow(_profile, shape).checkpoint()
+    # Rows have a number of their own, as ids may repeat.
+    profile = rows.mapInArrow(_profile, shape).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     # Copies of a whole text are one text here.
     texts = profile.groupBy("host", "text").agg(F.min_by("lines", "doc_id").alias("lines"), F.min("doc_id").alias("id"))
     seen = texts.select("host", "id", F.explode(F.array_distinct("lines")).alias("line"))
     common = seen.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("owner")).where(
         F.col("texts") > most_texts).drop("texts")
-    each = profile.select("doc_id", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("x")).select(
-        "doc_id", "host", F.col("x.lines").alias("line"), F.col("x.sizes").alias("size"))
-    lost = each.join(common, ["host", "line"]).where("doc_id != owner").groupBy("doc_id").agg(
+    each = profile.select("row", "doc_id", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("x")).select(
+        "row", "doc_id", "host", F.col("x.lines").alias("line"), F.col("x.sizes").alias("size"))
+    lost = each.join(common, ["host", "line"]).where("doc_id != owner").groupBy("row").agg(
         F.sum("size").alias("lost_words"))
     base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     depleted = (F.col("n_words") - F.col("lost_words") < LEAST_WORDS) | (
         F.col("lost_words") > MOST_LOST * F.col("n_words"))
-    judged = profile.drop("lines", "sizes", "text", "host").join(lost, "doc_id", "left").withColumn(
+    judged = profile.drop("lines", "sizes", "text", "host").join(lost, "row", "left").withColumn(
         "lost_words", F.coalesce("lost_words", F.lit(0)))
     return judged.select("doc_id", *BASE, base.alias("base_failed"), (
         ~base & ~((F.col("lost_words") > 0) & depleted)).alias("kept"), "lost_words")
