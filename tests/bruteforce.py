@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import html as htmllib
 import io
 import re
 from collections import defaultdict
 from decimal import Decimal, InvalidOperation
+from html.parser import HTMLParser
 
 WS = re.compile(r"^\s+|\s+$")
 ALL_WS = re.compile(r"\s")
@@ -178,53 +178,63 @@ def metrics(rows, as_written=False):
 
 # ---- pages --------------------------------------------------------------------
 
-def _clean(cell):
-    t = re.sub(r"<[^>]*>", "", cell)
-    t = htmllib.unescape(t).replace("\xa0", " ")
-    return trim(t)
+class _Page(HTMLParser):
+    """Tables as rows of (tag, text) cells, and the dates that the page's date list offers."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.tables, self.offers = [], []
+        self._cell = self._dates = False
+        self.feed(html or "")
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        attrs = dict(attrs)
+        if tag == "table":
+            self.tables.append([])
+        elif tag == "tr" and self.tables:
+            self.tables[-1].append([])
+        elif tag in ("td", "th") and self.tables and self.tables[-1]:
+            self.tables[-1][-1].append([tag, ""])
+            self._cell = True
+        elif tag == "select":
+            self._dates = attrs.get("id") == "scaDate"
+        elif tag == "option" and self._dates:
+            self.offers.append(attrs.get("value") or "")
+
+    def handle_endtag(self, tag):
+        if tag in ("td", "th", "tr", "table"):
+            self._cell = False
+        elif tag == "select":
+            self._dates = False
+
+    def handle_data(self, data):
+        if self._cell:
+            self.tables[-1][-1][-1][1] += data
+
+
+def _texts(row, tag):
+    return [trim(text.replace("\xa0", " ")) for kind, text in row if kind == tag]
 
 
 def page_rows(pages):
     """pages: list of (page_id, stock_id, query_date, html) -> list of row dicts."""
+    words = {"seq": "序", "band_label": "級", "holders": "人數", "shares": "股數", "pct": "比例"}
     out = []
     for page_id, stock_id, query_date, html in pages:
-        tables = re.findall(r"(?is)<table\b[^>]*>(.*?)</table>", html)
-        table = next((t for t in tables if len(re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr>", t)) > 10), None)
-        if table is None:
+        table = next((t for t in _Page(html).tables if len(t) > 10), None)
+        header = _texts(table[0], "th") if table else []
+        if not header:
             continue
-        trs = re.findall(r"(?is)<tr\b[^>]*>(.*?)</tr>", table)
-        header = [_clean(c) for c in re.findall(r"(?is)<th\b[^>]*>(.*?)</th>", trs[0])]
-        h = len(header)
-        if h == 0:
-            continue
-
-        def idx(pred):
-            return next((i for i, x in enumerate(header) if pred(x)), None)
-        pos = {"seq": idx(lambda x: "序" in x), "band_label": idx(lambda x: "級" in x),
-               "holders": idx(lambda x: "人數" in x), "shares": idx(lambda x: "股數" in x),
-               "pct": idx(lambda x: "比例" in x)}
-        n = 0
-        for tr in trs[1:]:
-            cells = re.findall(r"(?is)<td\b[^>]*>(.*?)</td>", tr)
-            if len(cells) < h:
-                continue
-            texts = [_clean(c) for c in cells[:h]]
-            n += 1
-            row = {"page_id": page_id, "row_no": n, "stock_id": stock_id, "date": parse_date(query_date)}
-            for k, i in pos.items():
-                row[k] = None if i is None else texts[i]
-            out.append(row)
+        place = {k: next((i for i, name in enumerate(header) if w in name), None) for k, w in words.items()}
+        full = [cells for cells in (_texts(r, "td") for r in table[1:]) if len(cells) >= len(header)]
+        for n, cells in enumerate(full, 1):
+            out.append({"page_id": page_id, "row_no": n, "stock_id": stock_id, "date": parse_date(query_date),
+                        **{k: None if i is None else cells[i] for k, i in place.items()}})
     return out
 
 
 def page_dates(pages):
-    out = set()
-    for page_id, _, _, html in pages:
-        m = re.search(r"(?is)<select\b[^>]*\bid\s*=\s*[\"']scaDate[\"'][^>]*>(.*?)</select>", html)
-        if not m:
-            continue
-        for v in re.findall(r"(?is)<option\b[^>]*\bvalue\s*=\s*[\"']([^\"']*)[\"']", m.group(1)):
-            d = parse_date(v) if re.fullmatch(r"\d{8}", v or "") else None
-            if d is not None:
-                out.add((page_id, d))
-    return out
+    offers = {(page_id, value) for page_id, _, _, html in pages for value in _Page(html).offers}
+    dates = {(page_id, parse_date(v)) for page_id, v in offers if re.fullmatch(r"\d{8}", v)}
+    return {(page_id, d) for page_id, d in dates if d is not None}

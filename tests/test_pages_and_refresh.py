@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 import bruteforce as ref
 from holdscope.operators import ingest
-from holdscope.plans import history_jobs
+from holdscope.plans import feed_sql, history_jobs
 from holdscope.sources import pages
-from support import compare_rows, data_dir, spark_rows
+from support import compare_rows, data_dir, duck, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -83,6 +83,29 @@ def test_missing_and_refresh(spark, folder, raw):
     assert compare_rows(got, want_full) is None, compare_rows(got, want_full)
 
 
+def _metric_rows(rows):
+    return [(*k, *(v for name, v in m.items() if name != "raw")) for k, m in ref.metrics(rows).items()]
+
+
+def test_watchlist_and_refreshed_metrics(spark, folder, raw):
+    p, stored_rows = raw
+    watch = {r[1] for r in duck_rows(duck(folder), feed_sql.WATCHLIST_CODES_SQL)}
+    main = [r for r in stored_rows if ref.in_main(r["path"]) and r["date"] is not None]
+    want = _metric_rows([r for r in main if r["stock_id"] in watch])
+    got = spark_rows(history_jobs.watchlist_metrics(spark, folder))
+    assert compare_rows(got, want) is None, compare_rows(got, want)
+
+    refreshed = _expected_refresh(p, stored_rows)[1]
+    got = spark_rows(history_jobs.watchlist_history_refresh(spark, folder))
+    want = [r for r in refreshed if r[0] in watch]
+    assert compare_rows(got, want) is None, compare_rows(got, want)
+
+    names = ("stock_id", "date", "band_label", "seq", "holders", "shares", "pct")
+    want = _metric_rows([dict(zip(names, r)) for r in refreshed])
+    got = spark_rows(history_jobs.refreshed_history_metrics(spark, folder))
+    assert compare_rows(got, want) is None, compare_rows(got, want)
+
+
 def test_refresh_is_idempotent(spark, folder):
     """Upserting the refreshed history with the same pages again changes nothing."""
     merged = history_jobs.refresh_frame(spark, folder)
