@@ -14,6 +14,9 @@ multisets of five-word shingles is 0.8 or more.  The steps:
    with their square.
 4. Every pair is verified on the full multisets; the verified links form
    the classes.
+
+Within a bucket not every pair is compared, so groups that are tied together
+only by one central text, itself not the bucket's hub, can stay apart.
 """
 
 from __future__ import annotations
