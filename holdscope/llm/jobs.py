@@ -71,10 +71,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's probability in the mixture, and whether it is drawn."""
-    rows = mixing.draw_probabilities(_table(spark, tables_dir, "documents"))
+    """How often every document should be in the mixture, and how often it is drawn."""
+    rows = mixing.draws(_table(spark, tables_dir, "documents"))
     return rows.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"),
-                       F.col("_probability").alias("probability"), F.col("_drawn").alias("drawn"))
+                       F.col("_expected").alias("expected"), F.col("_copies").alias("copies"))
 
 
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Documents are counted in cells of source, language and topic.  The cells'
 token weights are raked until the totals of each source, language and topic
-meet their targets together.  A document is then drawn with the probability
-that its cell's weight asks for, decided by a hash of its id, so a rerun
-draws the same documents.
+meet their targets together.  A document is then drawn as often as its cell's
+weight asks for: whole copies, and one more with the probability of what is
+left, decided by a hash of its id, so a rerun draws the same documents.  Cells
+that should have more tokens than they hold are thus repeated, not cut short.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ TEMPER = 0.7
 TOLERANCE = 0.01
 MOST_ROUNDS = 30
 CHARACTERS_A_TOKEN = 4
-# Share of all tokens to draw.
+# Tokens to draw, repeats included, as a share of all tokens.
 KEEP = 0.8
 _NONE = "(none)"
 
@@ -68,24 +69,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return current.drop(*(f"_{m}" for m in targets))
 
 
-def _draw_scale(cells: DataFrame, keep: float) -> float:
-    """The factor that makes ``min(1, factor * weight / tokens)`` draw the share ``keep`` of all tokens."""
-    everything = cells.agg(F.sum("tokens")).first()[0] or 0
-    scale, full = 0.0, -1.0
-    while True:
-        # Cells that are drawn whole at this factor; the others share what is left.
-        whole = (F.col("weight") * scale >= F.col("tokens")) & (F.lit(scale) > 0)
-        row = cells.agg(F.sum(F.when(whole, F.col("tokens"))).alias("full"),
-                        F.sum(F.when(~whole, F.col("weight"))).alias("rest")).first()
-        now = float(row["full"] or 0)
-        if now <= full or not row["rest"]:
-            return scale
-        full, scale = now, (keep * everything - now) / row["rest"]
-
-
-def draw_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP,
+def draws(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP,
                        seed: int = 17) -> DataFrame:
-    """``docs`` with ``_tokens``, ``_topic``, ``_probability`` and ``_drawn`` added.
+    """``docs`` with ``_tokens``, ``_topic``, ``_expected`` and ``_copies`` added.
+
+    ``_expected`` is how often a document should be drawn on average, which
+    exceeds 1 where a cell needs more than its own tokens; ``_copies`` is how
+    often it is drawn.
 
     Targets default to tempered shares of each source, language and topic.
     A null source or language is a value like any other.  Texts that are
@@ -100,14 +90,19 @@ def draw_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = N
     ensure_checkpoint_dir(docs.sparkSession)
     cells = cells.checkpoint()
     cells = rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
-    chance = F.least(F.lit(1.0), F.lit(_draw_scale(cells, keep)) * F.col("weight") / F.col("tokens"))
-    chances = cells.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), chance.alias("_probability"))
+    total = cells.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    scale = keep * (total["tokens"] or 0) / (total["weight"] or 1.0)
+    wanted = cells.select(*(F.col(m).alias(f"_{m}") for m in MARGINS),
+                          (F.lit(scale) * F.col("weight") / F.col("tokens")).alias("_expected"))
     uniform = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    joined = rows.join(measured_broadcast(chances)[0], [f"_{m}" for m in MARGINS])
-    return joined.withColumn("_drawn", uniform < F.col("_probability")).select(
-        *(joined[c] for c in docs.columns), "_tokens", "_topic", "_probability", "_drawn")
+    joined = rows.join(measured_broadcast(wanted)[0], [f"_{m}" for m in MARGINS])
+    # Rounds up with the probability of the fraction.
+    return joined.withColumn("_copies", F.floor(F.col("_expected") + uniform).cast("int")).select(
+        *(joined[c] for c in docs.columns), "_tokens", "_topic", "_expected", "_copies")
 
 
 def mixed(docs: DataFrame, keep: float = KEEP) -> DataFrame:
-    """The documents drawn for the mixture, with their own columns."""
-    return draw_probabilities(docs, keep=keep).where("_drawn").select(*docs.columns)
+    """The documents drawn for the mixture, with their own columns, each as often as it is drawn."""
+    drawn = draws(docs, keep=keep).where("_copies > 0")
+    return drawn.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(
+        *docs.columns)
