@@ -9,20 +9,26 @@ multisets of five-word shingles is 0.8 or more.  The steps:
    a probability equal to the weighted similarity.
 2. Exact copies fold into one representative before anything is compared.
 3. Signatures are cut into bands.  In each bucket of equal bands, members are
-   paired with the bucket's most connected member, then, where that leaves
-   them apart, with a neighbour, so the pairs grow with the members and not
-   with their square.
-4. Every pair is verified on the full multisets; the verified links form
-   the classes.
-
-Within a bucket not every pair is compared, so groups that are tied together
-only by one central text, itself not the bucket's hub, can stay apart.
+   paired with the bucket's most connected member and with its smallest texts
+   of about their size, so the pairs grow with the members and not with their
+   square.  Where texts share one passage and nothing else, the smallest is
+   similar to every text that any of them is similar to.
+4. Buckets of few members are then compared fully.  Texts in crowded buckets,
+   such as pages of one template, get a longer signature whose every register
+   is a bucket: the registers won by words of their own bring together the
+   few that share more than the template.
+5. Pairs whose signatures agree too little are dropped; every other pair is
+   verified on the full multisets, and the verified links form the classes.
+
+Signatures are random, so a link can be missed, with a small probability that
+falls as the similarity rises.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +42,12 @@ from holdscope.session import ensure_checkpoint_dir, ship_package
 SIMILARITY = 0.8
 REGISTERS = 64
 BAND_ROWS = 4
-# Members of a bucket are compared with neighbours in groups of about this size.
-NEIGHBOURHOOD = 256
+# Registers of the longer signature of texts in crowded buckets.
+FINE_REGISTERS = 256
+# Buckets of up to so many members are compared fully.
+CROWDED = 50
+# Standard deviations by which signatures may agree less than similar texts should.
+SLACK = 5
 # Members checked against one copy of a hub's text.
 MEMBERS_PER_HUB_COPY = 200
 
@@ -86,30 +96,35 @@ def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int
     return out
 
 
-def _bands(times: np.ndarray) -> np.ndarray:
-    bits = times.view(np.uint64).reshape(len(times), -1, BAND_ROWS)
+def _bands(times: np.ndarray, band_rows: int) -> np.ndarray:
+    bits = times.view(np.uint64).reshape(len(times), times.shape[1] // band_rows, band_rows)
     total = np.zeros(bits.shape[:2], dtype=np.uint64)
-    for k in range(BAND_ROWS):
+    for k in range(band_rows):
         total = mix(total + bits[:, :, k])
     return total.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            row, start, end = find_words(part)
-            row, value, weight = counted(*shingles(row, hash_spans(part.data, start, end)))
-            bands = _bands(signatures(row, value, weight, part.rows))
-            has = np.zeros(part.rows, dtype=bool)
-            has[row] = True
-            at = np.flatnonzero(has)
-            digests = [hashlib.blake2b(part.data[part.bounds[i]:part.bounds[i + 1]], digest_size=16).digest()
-                       for i in at]
-            flat = bands[at].reshape(-1)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(at + part.first)), pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, bands.shape[1], dtype=np.int32), flat),
-            ], ["id", "digest", "bands"])
+def _sign(registers: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                row, start, end = find_words(part)
+                row, value, weight = counted(*shingles(row, hash_spans(part.data, start, end)))
+                total = np.bincount(row, weights=weight, minlength=part.rows).astype(np.int64)
+                at = np.flatnonzero(total)
+                times = signatures(row, value, weight, part.rows, registers)[at]
+                bands = _bands(times, band_rows)
+                # One byte of each register is enough to estimate how similar two texts are.
+                sketch = mix(times.view(np.uint64)).astype(np.uint8)
+                digests = [hashlib.blake2b(part.data[part.bounds[i]:part.bounds[i + 1]], digest_size=16).digest()
+                           for i in at]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(at + part.first)), pa.array(digests, pa.binary()),
+                    pa.array(total[at]), pa.array([x.tobytes() for x in sketch], pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32),
+                                             bands.reshape(-1)),
+                ], ["id", "digest", "words", "sketch", "bands"])
+    return run
 
 
 def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +171,52 @@ def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(_verify(least), "a long, b long")
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """Add ``size``, leaving out buckets whose members are all in one class."""
+    sizes = buckets.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return buckets.join(sizes.where("low < high").drop("low", "high"), ["band", "key"])
+
+
+def _hub_pairs(buckets: DataFrame, least: float) -> DataFrame:
+    """Pair members with their bucket's most connected one and its smallest texts of about their size."""
+    # Similar texts are on the same level or on neighbouring ones.
+    rows = buckets.withColumn("level", F.floor(F.log("words") / F.lit(1e-9 - log(least))))
+    levels = rows.groupBy("band", "key", "level").agg(
+        F.min_by("member", F.struct("words", "member")).alias("small"),
+        F.max(F.struct("reach", (-F.col("member")).alias("m"))).alias("top"))
+    bucket = Window.partitionBy("band", "key")
+    upward = bucket.orderBy("level")
+    below = F.when(F.lag("level").over(upward) == F.col("level") - 1, F.lag("small").over(upward))
+    hubs = levels.select("band", "key", "level", F.array_distinct(F.array(
+        -F.max("top").over(bucket)["m"], "small", below)).alias("hubs"))
+    return rows.join(hubs, ["band", "key", "level"]).select(F.explode("hubs").alias("hub"), "member").where(
+        "hub != member").distinct()
+
+
+def _all_pairs(buckets: DataFrame) -> DataFrame:
+    """Every pair of different classes in buckets that are not crowded."""
+    few = buckets.where(F.col("size") <= CROWDED).select("band", "key", "member", "root")
+    others = few.select("band", "key", F.col("member").alias("hub"), F.col("root").alias("other"))
+    return few.join(others, ["band", "key"]).where("hub < member and root != other").select("hub", "member").distinct()
+
+
+def _likely(pairs: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` in different classes whose signatures agree nearly as much as similar texts' do."""
+    enough = least - SLACK * sqrt(least * (1 - least) / REGISTERS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+                    for k in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= enough))
+
+    own = known.select("member", "root", "sketch")
+    hubs = known.select(F.col("member").alias("hub"), F.col("root").alias("other"), F.col("sketch").alias("beside"))
+    return pairs.join(own, "member").join(hubs, "hub").where("root != other").select(
+        "hub", "member", "sketch", "beside").mapInArrow(run, "hub long, member long")
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       least: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class), ``kept``.
@@ -169,26 +230,30 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    signed = texts.where("text is not null").mapInArrow(
-        _sign, "id long, digest binary, bands array<long>").checkpoint()
-    copies = signed.groupBy("digest").agg(F.min("id").alias("rep"), F.first("bands").alias("bands")).checkpoint()
-    buckets = copies.select(F.col("rep").alias("member"), F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = buckets.join(shared, ["band", "key"]).checkpoint()
-    reach = members.groupBy("member").agg(F.sum("size").alias("reach"))
-    members = members.join(reach, "member").checkpoint()
-    hubs = members.groupBy("band", "key").agg(F.max_by("member", F.struct("reach", -F.col("member"))).alias("hub"))
-    to_hub = members.join(hubs, ["band", "key"]).where("member != hub").select("hub", "member").distinct()
-    links = _verified(texts, to_hub, least).checkpoint()
-    classes = connected(links)
-    # Neighbours within a bucket that the hubs have left in different classes.
-    group = F.pmod(F.xxhash64("member", "band"), F.ceil(F.col("size") / NEIGHBOURHOOD))
-    labelled = members.join(classes.withColumnRenamed("node", "member"), "member", "left").withColumn(
-        "root", F.coalesce("root", "member"))
-    beside = Window.partitionBy("band", "key", group).orderBy("reach", "member")
-    apart = labelled.select("root", "member", F.lag("member").over(beside).alias("hub"),
-                            F.lag("root").over(beside).alias("other")).where("root != other")
-    more = _verified(texts, apart.select("hub", "member").distinct(), least)
+    shape = "id long, digest binary, words long, sketch binary, bands array<long>"
+    signed = texts.where("text is not null").mapInArrow(_sign(REGISTERS, BAND_ROWS), shape).checkpoint()
+    copies = signed.groupBy("digest").agg(F.min("id").alias("rep"), *(
+        F.first(c).alias(c) for c in ("words", "sketch", "bands"))).checkpoint()
+    buckets = _shared(copies.select(F.col("rep").alias("member"), F.col("rep").alias("root"),
+                                    F.posexplode("bands").alias("band", "key"))).checkpoint()
+    reach = buckets.groupBy("member").agg(F.sum("size").alias("reach"), F.max("size").alias("most"))
+    known = copies.select(F.col("rep").alias("member"), F.col("rep").alias("root"), "words", "sketch").join(
+        reach, "member").checkpoint()
+    facts = known.select("member", "words", "reach")
+    pairs = _hub_pairs(buckets.join(facts, "member"), least).checkpoint()
+    links = _verified(texts, _likely(pairs, known, least).checkpoint(), least).checkpoint()
+    # What the hubs have left in different classes.
+    classes = connected(links).withColumnRenamed("node", "member")
+    known = known.drop("root").join(classes, "member", "left").withColumn(
+        "root", F.coalesce("root", "member")).checkpoint()
+    crowded = known.where(F.col("most") > CROWDED).select(F.col("member").alias("id"))
+    fine = texts.join(crowded, "id", "left_semi").mapInArrow(_sign(FINE_REGISTERS, 1), shape).select(
+        F.col("id").alias("member"), F.posexplode("bands").alias("band", "key"))
+    facts = known.select("member", "root", "words", "reach")
+    fine = _shared(fine.join(facts, "member")).checkpoint()
+    coarse = _shared(buckets.select("member", "band", "key").join(facts, "member"))
+    pairs = _hub_pairs(fine, least).unionByName(_all_pairs(fine)).unionByName(_all_pairs(coarse)).distinct()
+    more = _verified(texts, _likely(pairs, known, least).checkpoint(), least)
     classes = connected(links.unionByName(more))
     roots = copies.select("digest", "rep").join(classes.withColumnRenamed("node", "rep"), "rep", "left").select(
         "digest", F.coalesce("root", "rep").alias("class_id"))
