@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from holdscope.llm import (
     contamination,
+    filter_audit,
     line_frequency,
     mixing,
     near_copies,
     private_data,
     quality_model,
     secret_scan,
+    shingle_join,
     token_order,
     toxicity,
     warc,
+    word_runs,
 )
 from holdscope.llm.learning import held_out
 from holdscope.session import run_folder
@@ -93,3 +96,26 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts, spans and their digest."""
     docs = _table(spark, tables_dir, "documents")
     return secret_scan.scan(docs, secret_scan.fit(docs))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How often every document goes round in repeated words, its strongest run, and digests of all runs
+    and of the text without them."""
+    found = word_runs.word_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"),
+        best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every step of every order of the document filters removes, for each source."""
+    return filter_audit.filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest document that every document is linked to by nearly equal sets of three-word shingles."""
+    return shingle_join.linked_documents(_table(spark, tables_dir, "documents"))
