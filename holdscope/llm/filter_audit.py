@@ -19,7 +19,7 @@ from fractions import Fraction
 from itertools import permutations
 from math import comb, factorial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILTERS = "ABCDE"
@@ -81,11 +81,11 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = rows.join(known, "doc_id", "left").fillna(0, ["quality", "toxic"])
     alike = rows.groupBy("digest", "part", "mask", "quality", "toxic").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    least = alike.groupBy("digest").agg(F.min("first").alias("least"))
     # All but the document with the smallest id are copies.
+    alike = alike.withColumn("least", F.min("first").over(Window.partitionBy("digest")))
     original = (F.col("first") == F.col("least")).cast("long")
     copy_bit = 1 << FILTERS.index("E")
-    split = alike.join(least, "digest").select("part", "quality", "toxic", F.explode(F.array(
+    split = alike.select("part", "quality", "toxic", F.explode(F.array(
         F.struct("mask", original.alias("n")),
         F.struct((F.col("mask") + copy_bit).alias("mask"), (F.col("n") - original).alias("n")))).alias("x"))
     n = F.col("x.n")

@@ -31,15 +31,16 @@ from pyspark.sql import functions as F
 
 from holdscope.llm.components import connected
 from holdscope.llm.words import _LOWER, Slice, counted, find_words, hash_spans, shingles, slices
+from holdscope.operators.joins import measured_broadcast
 from holdscope.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE_WORDS = 3
 # Least similarity, in percent.
 LEAST_PERCENT = 90
 # Matches that the sieve asks for: one in so many shingles.
-SIEVE = 10
+SIEVE = 20
 # Prefixes that meet more than so many documents get longer, by one match for each doubling.
-CHEAP = 64
+CHEAP = 256
 MOST_MATCHES = 8
 # Members compared with one copy of a hub's set.
 MEMBERS_PER_COPY = 500
@@ -108,19 +109,23 @@ def similar_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_by_others(rows: DataFrame) -> DataFrame:
-    """``token, id`` rows of tokens that several documents have, with how many (``df``)."""
-    dealt = rows.repartition("token")
+    """``token, id`` rows of tokens that several documents have, with how many (``df``); repeated rows count once."""
+    dealt = rows.repartition("token").distinct()
     return dealt.join(dealt.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), "token")
 
 
-def _sieved(reps: DataFrame) -> DataFrame:
-    """``token, id`` of documents with enough prefix shingles that others have too, and their share (``typical``)."""
-    rows = reps.select("id", F.explode("prefix").alias("token"))
-    asked = reps.select("id", "need", F.size("prefix").alias("size"))
+def _sieved(signed: DataFrame, reps: DataFrame) -> DataFrame:
+    """``token, id, need, typical`` of ``reps`` with at least ``need`` prefix shingles that others have too.
+
+    ``typical`` is the share of the document's prefix that others have.
+    """
+    rows = signed.select("id", F.explode("prefix").alias("token"))
+    asked = signed.select("id", "need", F.size("prefix").alias("size")).join(reps, "id", "left_semi").distinct()
     for _ in range(2):
+        # The first time, copies of a text stand in for it; then only one of each is left.
         found = _shared_by_others(rows.select("id", "token")).drop("df").checkpoint()
         enough = found.groupBy("id").agg(F.count(F.lit(1)).alias("shared")).join(asked, "id").where("shared >= need")
-        rows = found.join(enough.select("id", (F.col("shared") / F.col("size")).alias("typical")), "id")
+        rows = found.join(enough.select("id", "need", (F.col("shared") / F.col("size")).alias("typical")), "id")
     return rows
 
 
@@ -136,11 +141,21 @@ def _open(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed.select("token"), "token", "left_semi")
 
 
+def _unsettled(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Ids of documents that meet other classes often enough to have a partner there."""
+    rows = buckets.select("token", "id", "need").join(classes, "id")
+    for _ in range(2):
+        met = _open(rows).checkpoint()
+        rows = met.join(met.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id").where("n >= need").drop("n")
+    return rows.select("id").distinct()
+
+
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
-    """Each document's prefix with rare shingles first: ``token, id, n, most, place, matches``.
+    """Each document's prefix with rare shingles first: ``token, id, n, most, place, rest``.
 
     Shingles of one document alone come first of all, and need no row.
-    ``most`` is the size of the largest partner that the shared rest allows.
+    ``most`` is the size of the largest partner that the shared ones allow,
+    ``rest`` how many shingles are left from this one on.
     """
     rows = _shared_by_others(sets.select("id", F.explode("items").alias("token")))
     lists = rows.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
@@ -148,16 +163,24 @@ def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     docs = sets.join(lists, "id").where(shared * 100 >= n * percent).select(
         "id", n.alias("n"), "shared", (n - shared).alias("alone"), (n - F.ceil(n * percent / 100)).alias("spare"),
         (F.floor(shared * (100 + percent) / percent) - n).alias("most"))
-    base = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.col("spare") + 1 - F.col("alone")).cast("int"))
-    cost = F.aggregate(base, F.lit(0).cast("long"), lambda a, x: a + x["df"])
-    longer = F.least(F.lit(MOST_MATCHES), F.greatest(F.lit(1), F.ceil(F.log2(cost / CHEAP)) + 1))
-    docs = docs.withColumn("matches", longer.cast("int"))
     prefix = F.slice("shared", F.lit(1), F.greatest(
-        F.lit(0), F.col("spare") + F.col("matches") - F.col("alone")).cast("int"))
-    spread = docs.select("id", "n", "most", "matches", "alone", "spare", F.posexplode(prefix).alias("k", "x"))
+        F.lit(0), F.col("spare") + MOST_MATCHES - F.col("alone")).cast("int"))
+    spread = docs.select("id", "n", "most", "alone", "spare", F.posexplode(prefix).alias("k", "x"))
     # A shingle counts for pairs that need at least ``place`` matches.
     place = F.greatest(F.lit(1), F.col("alone") + F.col("k") - F.col("spare") + 1)
-    return spread.select("id", "n", "most", "matches", place.alias("place"), "x.token")
+    return spread.select("id", "n", "most", place.alias("place"), "x.token",
+                         (F.col("n") - F.col("alone") - F.col("k")).alias("rest"))
+
+
+def _adapted(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Cut each document's prefix to what it would cost: ``matches`` more than one where that meets many others."""
+    # Shingles that can be a pair's first match, for partners of about the same size.
+    first = prefixes.where((F.col("place") == 1) & (F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent))
+    met = first.join(first.groupBy("token").agg(F.count(F.lit(1)).alias("met")), "token").groupBy("id").agg(
+        F.sum("met").alias("cost"))
+    matches = F.greatest(F.lit(1), F.least(F.lit(MOST_MATCHES), F.ceil(F.log2(F.col("cost") / CHEAP)) + 1))
+    return prefixes.join(met, "id", "left").withColumn("matches", matches.cast("int")).drop("cost").where(
+        "place <= matches")
 
 
 def _candidates(prefixes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -173,7 +196,9 @@ def _candidates(prefixes: DataFrame, classes: DataFrame, percent: int) -> DataFr
         (F.col("id") < F.col("other_id")) & (F.col("root") != F.col("other_root"))
         & (F.col("n") <= F.col("other_most")) & (F.col("other_n") <= F.col("most"))
         & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
-        & (F.greatest("place", "other_place") <= needed))
+        & (F.greatest("place", "other_place") <= needed)
+        # The first matches of a similar pair leave enough shingles behind them.
+        & ((F.least("rest", "other_rest") + needed - 1) * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent))
     return pairs.groupBy(F.col("id").alias("hub"), F.col("other_id").alias("member")).agg(
         F.count(F.lit(1)).alias("common"), F.first(needed).alias("needed")).where("common >= needed").select(
         "hub", "member")
@@ -208,14 +233,14 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     known = signed.groupBy("id").agg(F.min(F.struct("digest", "n")).alias("x")).select("id", "x.digest", "x.n")
     known = known.checkpoint()
     equal = known.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    buckets = _sieved(signed.join(equal, ["id", "digest"]).dropDuplicates(["id"])).checkpoint()
-    members = buckets.select("id").distinct()
+    buckets = _sieved(signed.select("id", "need", "prefix"), equal.select("id")).checkpoint()
+    members, _ = measured_broadcast(buckets.select("id").distinct().join(equal, "id"))
     sets = texts.join(members, "id", "left_semi").mapInArrow(_whole, "id long, digest binary, items array<long>")
-    sets = sets.join(equal, ["id", "digest"]).dropDuplicates(["id"]).select("id", "items").checkpoint()
+    sets = sets.join(members, ["id", "digest"], "left_semi").select("id", "items").checkpoint()
     links = similar_pairs(sets, _typical_pairs(buckets), percent).checkpoint()
-    classes = _classes(members, links).checkpoint()
-    left = _open(buckets.select("token", "id").join(classes, "id")).select("id").distinct()
-    prefixes = _ordered(sets.join(left, "id", "left_semi"), percent)
+    classes = _classes(members.select("id"), links).checkpoint()
+    prefixes = _ordered(sets.join(_unsettled(buckets, classes), "id", "left_semi"), percent).checkpoint()
+    prefixes = _adapted(prefixes, percent)
     more = similar_pairs(sets, _candidates(prefixes, classes, percent).checkpoint(), percent)
     classes = _classes(equal.select("id"), links.unionByName(more))
     roots = equal.join(classes, "id").select("digest", "root")
