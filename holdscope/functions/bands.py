@@ -86,6 +86,13 @@ def is_adjustment_label(label) -> Column:
     return remove_ws(label).contains(ADJUSTMENT_WORD)
 
 
+def band_level(label) -> Column:
+    """Feed level of a band label: 1-15 by its lower bound, 17 for the total row, null for anything else."""
+    bounds = F.array(*[F.lit(b).cast("bigint") for b in BAND_LOWER_BOUNDS])
+    level = F.array_position(bounds, band_lower_bound(label)).cast("int")
+    return F.when(F.coalesce(is_total_label(label), F.lit(False)), F.lit(TOTAL_LEVEL)).when(level > 0, level)
+
+
 def level_in_tier(level, tier: Tier) -> Column:
     """Feed levels that belong to a tier: from its first level up to the top band."""
     return _col(level).between(tier.min_level, TOP_BAND_LEVEL)

@@ -22,6 +22,7 @@ from holdscope.operators.ranking import rank_rows, top_n, top_n_per_group
 TIER_NAMES = [t.name for t in TIERS]
 REPORT_COLUMNS = (["stock_id", "stock_name"] + [f"curr_{n}" for n in TIER_NAMES]
                   + [f"prev_{n}" for n in TIER_NAMES] + [f"diff_{n}" for n in TIER_NAMES] + ["rank"])
+REPORT_TYPES = {c: "double" for c in REPORT_COLUMNS} | {"stock_id": "string", "stock_name": "string", "rank": "int"}
 
 
 def consecutive_date_pairs(dates: DataFrame) -> DataFrame:

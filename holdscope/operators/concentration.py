@@ -12,6 +12,8 @@ added.  Two denominator policies exist side by side:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ from holdscope.functions.measures import percent_of, percent_or_zero
 PCT_COLUMNS = [f"pct_{t.name}" for t in TIERS]
 
 
-def tier_sums(snapshot: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> DataFrame:
+def tier_sums(snapshot: DataFrame, tiers: tuple[Tier, ...] = TIERS, version: Sequence[str] = ()) -> DataFrame:
     """Per ``(stock_id, date)``: tier share sums and both totals, plus presence flags.
 
     Columns: ``shares_<tier>`` (nulls skipped, 0 when no value), ``has_total``,
     ``total_reported`` (level-17 shares or null), ``band_sum`` (levels 1-15,
     nulls skipped, 0 when none), ``total_fallback`` and ``in_tier_or_total``
-    (a row at a tier level or the total exists, for each tier).
+    (a row at a tier level or the total exists, for each tier).  ``version``
+    names columns that tell several snapshots of a date apart.
     """
     level, shares = F.col("level"), F.col("shares")
     is_total = level == TOTAL_LEVEL
@@ -40,7 +43,7 @@ def tier_sums(snapshot: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> DataFrame
         F.max(F.when(is_total, shares)).alias("total_reported"),
         F.coalesce(F.sum(F.when(level.between(1, TOP_BAND_LEVEL), shares)), F.lit(0)).cast("bigint").alias("band_sum"),
     ]
-    sums = snapshot.groupBy("stock_id", "date").agg(*aggs)
+    sums = snapshot.groupBy("stock_id", "date", *version).agg(*aggs)
     return sums.withColumn(
         "total_fallback",
         F.when(F.col("has_total"), F.col("total_reported")).otherwise(F.col("band_sum")).cast("bigint"))
@@ -53,17 +56,18 @@ def tier_and_total_shares(snapshot: DataFrame) -> DataFrame:
                        F.col("total_reported").cast("bigint").alias("total_reported"), "total_fallback")
 
 
-def concentration_panel(snapshot: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> DataFrame:
+def concentration_panel(snapshot: DataFrame, tiers: tuple[Tier, ...] = TIERS,
+                        version: Sequence[str] = ()) -> DataFrame:
     """Tier share of the reported total for every security-date with a tier or total row.
 
     A missing, null or zero total gives 0, as the change report defines it.
     With several tiers a row is kept when it has a row in the widest tier or
     the total.
     """
-    sums = tier_sums(snapshot, tiers)
+    sums = tier_sums(snapshot, tiers, version)
     widest = min(tiers, key=lambda t: t.min_level)
     return sums.where(F.col(f"present_{widest.name}")).select(
-        "stock_id", "date",
+        "stock_id", "date", *version,
         *[percent_or_zero(f"shares_{t.name}", "total_reported").alias(f"pct_{t.name}") for t in tiers])
 
 
@@ -119,8 +123,3 @@ def chart_series(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long, chart-ready form: one row per key and series, the value as a double."""
     return df.unpivot(["stock_id", "date"], [F.col(c).cast("double").alias(c) for c in columns],
                       "series", "value")
-
-
-def chronological(series: DataFrame) -> DataFrame:
-    """A series in presentation order: by security, then date (a range-partitioned sort)."""
-    return series.orderBy("stock_id", "date")

@@ -9,6 +9,8 @@ run without another exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,12 @@ def typed_feed(rows: DataFrame) -> DataFrame:
     return typed.where(kept_in_snapshot(F.col("stock_id"), F.col("level")))
 
 
-def normalize_feed(rows: DataFrame) -> DataFrame:
+def normalize_feed(rows: DataFrame, version: Sequence[str] = ()) -> DataFrame:
     """Rows of the files that count (one file per date) as the typed snapshot.
 
+    With several files per date, ``version`` names the columns that tell them
+    apart; they are kept, and each file gives a snapshot of its own.
+
     One row per ``(stock_id, date, level)``; when a key repeats in the file the
     highest line wins.  Unlisted codes, zero totals and securities without a
     total row all stay.  Each value is taken with its own ``max_by`` over
@@ -57,15 +62,15 @@ def normalize_feed(rows: DataFrame) -> DataFrame:
     """
     # Only the key (code, level) is read before the shuffle; counts are parsed
     # after it, spread over all shuffle partitions.
-    keyed = rows.select("line_no", "date", feed_stock_id().alias("stock_id"), feed_level().alias("level"),
+    keyed = rows.select("line_no", "date", *version, feed_stock_id().alias("stock_id"), feed_level().alias("level"),
                         "holders", "shares", "pct")
     keyed = keyed.where(kept_in_snapshot(F.col("stock_id"), F.col("level"))).repartition("stock_id", "date")
-    typed = keyed.select("line_no", "date", "stock_id", "level",
+    typed = keyed.select("line_no", "date", *version, "stock_id", "level",
                          parse_whole("holders").alias("holders"), parse_whole("shares").alias("shares"),
                          parse_percent("pct").alias("pct"))
-    latest = typed.groupBy(*SNAPSHOT_KEY).agg(
+    latest = typed.groupBy(*SNAPSHOT_KEY, *version).agg(
         *[F.max_by(c, "line_no").alias(c) for c in ("holders", "shares", "pct")])
-    return latest.select(*SNAPSHOT_COLUMNS)
+    return latest.select(*SNAPSHOT_COLUMNS, *version)
 
 
 def feed_conflicts(feed_rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdscope.operators import changes, concentration, snapshot
+from holdscope.operators import changes, concentration, snapshot, weekly
 from holdscope.operators.joins import measured_broadcast
 from holdscope.session import run_folder
 from holdscope.sources import exports, feed, securities
@@ -115,18 +115,27 @@ def write_snapshot_store(snap: DataFrame, winners: DataFrame, store: str) -> Non
          .partitionBy(*keys).parquet(f"{store.rstrip('/')}/{name}"))
 
 
-def read_snapshot_store(spark: SparkSession, store: str) -> DataFrame:
-    """Read the snapshot store; partition values keep their declared types."""
-    schema = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2), year int, date date"
+def stored_snapshot_dates(spark: SparkSession, store: str) -> list[date]:
+    """The dates that a snapshot store holds, oldest first (one a week, so a short list)."""
     dates = spark.read.schema("n_kept bigint, date date").parquet(f"{store.rstrip('/')}/dates")
-    held = [r["date"] for r in feed.snapshot_dates(dates).collect()]
-    df = spark.read.schema(schema).parquet(f"{store.rstrip('/')}/rows")
-    return df.where(F.col("date").isin(held)).select(*snapshot.SNAPSHOT_COLUMNS)
+    return sorted(r["date"] for r in feed.snapshot_dates(dates).collect())
+
+
+def read_snapshot_store(spark: SparkSession, store: str, dates: list[date] | None = None,
+                        more: tuple[str, ...] = ()) -> DataFrame:
+    """Read the snapshot store, or some of its dates; partition values keep their declared types.
+
+    ``more`` names text columns that the store has besides.
+    """
+    schema = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2), year int, date date"
+    held = stored_snapshot_dates(spark, store) if dates is None else dates
+    df = spark.read.schema(", ".join([schema, *[f"{c} string" for c in more]])).parquet(f"{store.rstrip('/')}/rows")
+    return df.where(F.col("date").isin(held)).select(*snapshot.SNAPSHOT_COLUMNS, *more)
 
 
-def feed_to_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_to_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Landed feed files -> typed weekly snapshot store (written), read back from the store."""
-    store = run_folder(spark, "snapshot-store")
+    store = store or run_folder(spark, "snapshot-store")
     winners = winning_files(spark, tables_dir)
     rows = feed.rows_of_latest_files(_feed(spark, tables_dir), winners)
     write_snapshot_store(snapshot.normalize_feed(rows), winners, store)
@@ -235,9 +244,7 @@ def report_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change report -> one CSV with BOM -> read back as text and converted to the report's types."""
     path = run_folder(spark, "change-report")
     exports.write_report_csv(change_report_frame(spark, tables_dir), path)
-    types = {c: "double" for c in changes.REPORT_COLUMNS}
-    types.update(stock_id="string", stock_name="string", rank="int")
-    return exports.read_report_csv(spark, path, types)
+    return exports.read_report_csv(spark, path, changes.REPORT_TYPES)
 
 
 def top_report_rows(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
@@ -310,3 +317,33 @@ def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap, dates = snapshot_newest(spark, tables_dir, 1)
     return changes.listing_coverage(snap, dates, names(spark, tables_dir))
 
+
+
+# ---- reports over time ------------------------------------------------------
+
+def _snapshot_and_dates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    winners = winning_files(spark, tables_dir)
+    return snapshot.normalize_feed(feed.rows_of_latest_files(_feed(spark, tables_dir), winners)), snapshot_dates(winners)
+
+
+def accumulation_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of weekly rises in large holders' share, to see where they keep buying."""
+    snap, dates = _snapshot_and_dates(spark, tables_dir)
+    return weekly.accumulation_streaks(concentration.concentration_trend(snap), dates, names(spark, tables_dir))
+
+
+def false_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes in the weekly reports that a missing total made up, with what the bands show."""
+    return weekly.false_changes(*_snapshot_and_dates(spark, tables_dir), names(spark, tables_dir))
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What files that landed later changed in each weekly report, for back-tests without later knowledge."""
+    rows = _feed(spark, tables_dir)
+    catalog, _ = measured_broadcast(feed.feed_file_catalog(rows))
+    files = weekly.report_files(catalog).checkpoint()
+    # Each file is read once, however many reports it is in.
+    wanted, _ = measured_broadcast(files.select("file_name", "date").distinct())
+    snap = snapshot.normalize_feed(rows.join(wanted, "file_name"), ["file_name"])
+    panel = concentration.concentration_panel(snap, version=["file_name"])
+    return weekly.report_revisions(panel, files, names(spark, tables_dir))

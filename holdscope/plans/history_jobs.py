@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdscope.operators import history, ingest
+from holdscope.operators import changes, concentration, history, ingest
 from holdscope.plans import feed_jobs
 from holdscope.session import run_folder
 from holdscope.sources import exports, history_files, pages
@@ -174,15 +174,29 @@ def refresh_frame(spark: SparkSession, tables_dir: str, incremental: bool = True
 
 def start_history_store(spark: SparkSession, tables_dir: str, store: str, incremental: bool = True,
                         codes: list[str] | None = None) -> DataFrame:
-    """Begin a history store: the merged history of every security, one CSV file each."""
-    merged = refresh_frame(spark, tables_dir, incremental, codes).checkpoint()
-    exports.write_history_csv(merged, store)
+    """Begin a history store, one CSV file per security, and refresh it from the saved pages.
+
+    Every security's stored rows are written once; the refresh then rewrites
+    only those that gain page rows.
+    """
+    stored = main_rows(spark, tables_dir)
+    if codes is not None:
+        stored = stored.where(F.col("stock_id").isin(codes))
+    stored = stored.checkpoint()
+    exports.write_history_csv(ingest.upsert_history(stored), store)
+    merged = _merged(_pages(spark, tables_dir), stored, incremental, codes).checkpoint()
+    _rewrite_touched(merged, store)
     return merged
 
 
-def read_history_store(spark: SparkSession, store: str) -> DataFrame:
-    """A history store's rows, read by the loading rules of stored files."""
-    return history_files.history_load(exports.read_files_as_history_input(spark, store))
+def _rewrite_touched(merged: DataFrame, store: str) -> None:
+    touched = merged.where(F.col("source") == "page").select("stock_id").distinct()
+    exports.write_history_csv(merged.join(touched, "stock_id", "left_semi"), store)
+
+
+def read_history_store(spark: SparkSession, store: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """A history store's rows, read by the loading rules of stored files; ``more`` names its other columns."""
+    return history_files.history_load(exports.read_files_as_history_input(spark, store), more)
 
 
 def update_history_store(spark: SparkSession, saved_pages: DataFrame, store: str, incremental: bool = True) -> DataFrame:
@@ -194,8 +208,7 @@ def update_history_store(spark: SparkSession, saved_pages: DataFrame, store: str
     """
     stored = read_history_store(spark, store).where(F.col("date").isNotNull())
     merged = _merged(saved_pages, stored, incremental, None).checkpoint()
-    touched = merged.where(F.col("source") == "page").select("stock_id").distinct()
-    exports.write_history_csv(merged.join(touched, "stock_id", "left_semi"), store)
+    _rewrite_touched(merged, store)
     return merged
 
 
@@ -221,3 +234,81 @@ def history_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "history-export")
     exports.write_history_csv(refresh_frame(spark, tables_dir), root)
     return read_history_store(spark, root).select("stock_id", "date", "band_label", "seq", "holders", "shares", "pct")
+
+
+def start_run_store(stored: DataFrame, store: str) -> None:
+    """Begin a store for ``refresh_run``: every security's rows, one CSV file each, stamped with no run."""
+    rows = ingest.upsert_history(stored).withColumn("run_week", F.lit(None).cast("date"))
+    exports.write_history_csv(rows, store, ["run_week"])
+
+
+def read_run_store(spark: SparkSession, store: str) -> DataFrame:
+    rows = read_history_store(spark, store, ("run_week",)).where("date is not null")
+    return rows.select("stock_id", "date", "band_label", "seq", "holders", "shares", "pct",
+                       F.col("run_week").cast("date").alias("run_week"))
+
+
+def refresh_run(spark: SparkSession, page_rows: DataFrame, store: str, week: dt.date) -> None:
+    """One refresh of a lasting store: add the dates of typed page rows that it did not hold when the run began.
+
+    What the store holds is never replaced.  A date whose pages gave no rows
+    stays open for later runs.  Only securities that gain rows are rewritten,
+    each in one step and stamped in its own file, so a run that was stopped is
+    simply run again, and one that is repeated changes nothing.
+    """
+    held = read_run_store(spark, store)
+    new = page_rows.join(held.select("stock_id", "date").distinct(), ["stock_id", "date"], "left_anti")
+    new = ingest.upsert_history(None, new).withColumn("run_week", F.lit(week)).drop("source").checkpoint()
+    if new.isEmpty():
+        return
+    kept = held.join(new.select("stock_id").distinct(), "stock_id", "left_semi")
+    exports.write_history_csv(kept.unionByName(new), store, ["run_week"])
+
+
+def history_refresh_runs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One refresh run per calendar week of saved pages, oldest first, on one lasting store."""
+    store = store or run_folder(spark, "history-runs")
+    start_run_store(main_rows(spark, tables_dir), store)
+    rows = pages.typed_page_rows(pages.page_rows(_pages(spark, tables_dir))).where("date is not null")
+    rows = rows.withColumn("week", F.date_trunc("week", "fetched_at").cast("date")).checkpoint()
+    # One entry per week in which pages were saved.
+    for week in sorted(r["week"] for r in rows.select("week").distinct().collect()):
+        refresh_run(spark, rows.where(F.col("week") == week).drop("week"), store, week)
+    return read_run_store(spark, store)
+
+
+# ---- feed and history together ----------------------------------------------
+
+def snapshot_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Complete the snapshot store from stored history and saved pages; written by year and date."""
+    store = store or run_folder(spark, "completed-snapshots")
+    full = ingest.complete_snapshot(feed_jobs.feed_to_snapshot(spark, tables_dir), refresh_frame(spark, tables_dir))
+    full = full.checkpoint()
+    feed_jobs.write_snapshot_store(full, full.groupBy("date").agg(F.count(F.lit(1)).alias("n_kept")), store)
+    return feed_jobs.read_snapshot_store(spark, store, more=("source",))
+
+
+def weekly_run(spark: SparkSession, tables_dir: str, folder: str | None = None, n: int = 10) -> DataFrame:
+    """The whole weekly run, each stage working from what the one before it stored below ``folder``.
+
+    ``snapshots`` holds the snapshot store, ``report`` the ranked change report as
+    one CSV file, and ``history`` the refreshed history of the ``n`` top-ranked
+    codes, one CSV file each.  Returns those codes with their weekly metrics; a
+    code without history has one row of nulls.  A second run on the same input
+    stores the same data.
+    """
+    folder = (folder or run_folder(spark, "weekly-run")).rstrip("/")
+    feed_jobs.feed_to_snapshot(spark, tables_dir, f"{folder}/snapshots")
+    newest = feed_jobs.stored_snapshot_dates(spark, f"{folder}/snapshots")[-2:]
+    snap = feed_jobs.read_snapshot_store(spark, f"{folder}/snapshots", newest)
+    dates = spark.createDataFrame([(d,) for d in newest], "date date")
+    exports.write_report_csv(changes.change_report(
+        concentration.concentration_panel(snap), dates, feed_jobs.names(spark, tables_dir)), f"{folder}/report")
+    watch = exports.read_report_csv(spark, f"{folder}/report", changes.REPORT_TYPES).where(F.col("rank") <= n)
+    # At most n rows.
+    watch = watch.select("rank", "stock_id", "stock_name", "curr_100", "diff_100").checkpoint()
+    codes = [r["stock_id"] for r in watch.collect()]
+    start_history_store(spark, tables_dir, f"{folder}/history", codes=codes)
+    found = history.history_metrics(read_history_store(spark, f"{folder}/history"))
+    return watch.join(found.where(F.col("stock_id").isin(codes)), "stock_id", "left").select(
+        "rank", "stock_id", "stock_name", "curr_100", "diff_100", *history.METRIC_COLUMNS[1:])

@@ -59,15 +59,18 @@ def feed_file_catalog(feed_rows: DataFrame) -> DataFrame:
     large the files are.
     """
     kept = kept_in_snapshot(feed_stock_id(), feed_level())
+    day = trim_ws("data_date")
+    # Eight digits as a number: with text in it the aggregate would have to sort the feed.
+    day = F.when((F.length(day) == 8) & ~day.startswith("+"), day.try_cast("int"))
     catalog = feed_rows.groupBy("file_name").agg(
-        F.min_by("data_date", "line_no").alias("first_data_date"),
+        F.min_by(day, "line_no").alias("first_day"),
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(kept).alias("n_kept"),
     ).where(is_feed_file())
     return catalog.select(
         "file_name",
-        parse_yyyymmdd("first_data_date").alias("date"),
+        parse_yyyymmdd(F.lpad(F.col("first_day").cast("string"), 8, "0")).alias("date"),
         F.try_to_date(F.regexp_extract("file_name", FEED_FILE_NAME, 2), "yyyyMMdd").alias("name_date"),
         "landed_at", "n_lines", "n_kept",
     )

@@ -11,6 +11,8 @@ is one task's row, so nothing is shuffled and work spreads with the files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +61,18 @@ def decode_files(history_files: DataFrame) -> DataFrame:
     return utf8.unionByName(legacy)
 
 
+# A quoted field that runs on over a line end, and a record with such fields.
+_BROKEN_FIELD = r'(^|[,\n])"(?:[^"\n]++|"")*+\n'
+_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
+
+
 def split_lines(text: Column) -> Column:
-    """Lines of a text, LF or CRLF, without their line ends."""
-    return F.split(text, "\r?\n")
+    """Records of a text, LF or CRLF, without their line ends; a quoted field may hold line ends of its own.
+
+    Few files have such a field; only those take the slower way, which leaves out empty lines.
+    """
+    return F.when(text.rlike(_BROKEN_FIELD), F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))).otherwise(
+        F.split(text, "\r?\n"))
 
 
 # A comma and the field after it: a quoted field (doubled quotes inside) or
@@ -155,9 +166,11 @@ def cell_at(fields: Column, index: Column) -> Column:
 _CELLS = ("date", "band", "holders", "shares", "pct", "seq", "code")
 
 
-def history_cells(history_files: DataFrame) -> DataFrame:
+def history_cells(history_files: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty data line of every loadable file, cells as trimmed text.
 
+    Columns named ``more`` in a file's header are kept too, null where a file lacks them.
+
     Each line is split into fields once, inside the array, before the rows
     are generated; later filters then only see plain text columns.
     """
@@ -166,20 +179,22 @@ def history_cells(history_files: DataFrame) -> DataFrame:
                           & (F.col("i_pct") > 0))
     body = F.filter(F.transform("body", lambda ln: F.regexp_replace(ln, "\r$", "")), lambda ln: F.length(ln) > 0)
     per_line = F.transform(F.transform(body, csv_fields), lambda f: F.struct(
-        *[cell_at(f, F.col(f"i_{k}")).alias(k) for k in _CELLS]))
+        *[cell_at(f, F.col(f"i_{k}")).alias(k) for k in _CELLS],
+        *[cell_at(f, first_index(F.col("header"), lambda h, k=k: h == k)).alias(k) for k in more]))
     exploded = usable.select("path", "written_at", F.posexplode(per_line).alias("pos", "cells"))
     return exploded.select("path", "written_at", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                           *[F.col(f"cells.{k}").alias(k) for k in _CELLS])
+                           *[F.col(f"cells.{k}").alias(k) for k in (*_CELLS, *more)])
 
 
-def history_load(history_files: DataFrame) -> DataFrame:
+def history_load(history_files: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Typed history rows, one per non-empty data line of every loadable file.
 
     Dates read as ``yyyyMMdd`` or ``yyyy-MM-dd`` (else null, ``date_text``
     keeping the trimmed cell); thousands separators are removed from numbers;
-    counts take whole-valued text, percents at most two decimals.
+    counts take whole-valued text, percents at most two decimals.  Columns named
+    ``more`` follow as text.
     """
-    cells = history_cells(history_files)
+    cells = history_cells(history_files, more)
     def blank(c: str) -> Column:
         return F.when(F.col(c) != "", F.col(c))
 
@@ -194,6 +209,7 @@ def history_load(history_files: DataFrame) -> DataFrame:
         parse_whole("shares", strip_commas=True).alias("shares"),
         parse_percent("pct", strip_commas=True).alias("pct"),
         "written_at",
+        *[blank(c).alias(c) for c in more],
     )
 
 

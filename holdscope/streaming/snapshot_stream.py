@@ -6,18 +6,19 @@ A file-source stream reads landed feed rows; every micro-batch is merged by
 1. The batch's rows of snapshot-named files are added to a landed-rows table,
    and one row per file to a manifest: its lowest line with that line's data
    date, its landing time and how many rows a snapshot keeps.  Both are
-   partitioned by batch, so a replay after a failure overwrites exactly what
-   it wrote before.  A file may arrive spread over several batches; its parts
+   partitioned by stream and batch, so a replay after a failure overwrites
+   exactly what it wrote before, and a new stream on an old store nothing.
+   A file may arrive spread over several batches; its parts
    meet in the manifest.
 2. Every date that a file of the batch has, or had before, is rebuilt from the
    file that now counts for it: the latest landed, whatever order files
    arrived in.  Late files of any age are accepted and no watermark is used.
-   Other date partitions of the store stay as they are.
+   All these dates change in one step; other dates stay as they are.
 3. With a report folder, the change report is recomputed from the two newest
    dates and rewritten.
 
-Readers take the dates from the manifest, so a date whose newest file keeps
-no row is gone from the store although its old partition is still on disk.
+Merges that come often leave a date in many small files when they are not
+packed; ``snapshot_store(...).compact()`` tidies up in between.
 
 The stream's checkpoint records which files were processed, so a stop and
 restart resumes without loss or duplicates.
@@ -35,16 +36,17 @@ from holdscope.functions.text import parse_yyyymmdd
 from holdscope.operators import changes, concentration, snapshot
 from holdscope.operators.joins import measured_broadcast
 from holdscope.sources import feed
+from holdscope.sources.dated_store import TARGET_BYTES, DatedStore
 from holdscope.sources.tables import TABLE_COLUMNS
 
 FEED_SCHEMA = ("file_name string, line_no bigint, data_date string, code string, level string, holders string, "
                "shares string, pct string, pct_header string, landed_at timestamp_ntz")
-STORE_SCHEMA = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2), year int, date date"
+STORE_SCHEMA = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2)"
 
 
-LANDED_SCHEMA = FEED_SCHEMA + ", file_day string, batch bigint"
+LANDED_SCHEMA = FEED_SCHEMA + ", file_day string, batch string"
 MANIFEST_SCHEMA = ("file_name string, first_line bigint, data_date string, landed_at timestamp_ntz, n_kept bigint, "
-                   "batch bigint")
+                   "batch string")
 
 
 def _table(store: str, name: str) -> str:
@@ -78,52 +80,74 @@ def stored_dates(spark: SparkSession, store: str) -> list[date]:
     return sorted(r["date"] for r in kept.collect())
 
 
-def _snapshot_of(spark: SparkSession, store: str, dates: list[date]) -> DataFrame:
-    df = spark.read.schema(STORE_SCHEMA).parquet(_table(store, "snapshot"))
-    return df.where(F.col("date").isin(dates)).select(*snapshot.SNAPSHOT_COLUMNS)
+def snapshot_store(spark: SparkSession, store: str) -> DatedStore:
+    """The snapshot's own table within the store that the stream writes."""
+    return DatedStore(spark, _table(store, "snapshot"), STORE_SCHEMA)
+
+
+def _snapshot_of(spark: SparkSession, store: str, dates: list[date] | None = None) -> DataFrame:
+    return snapshot_store(spark, store).read(dates).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The snapshot store written by the stream, typed."""
-    return _snapshot_of(spark, store, stored_dates(spark, store))
+    return _snapshot_of(spark, store)
 
 
-def _land(batch: DataFrame, batch_id: int, store: str) -> None:
+def _land(batch: DataFrame, key: str, store: str) -> None:
     """Add a batch's rows to the landed rows and its files to the manifest."""
     spark = batch.sparkSession
     rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
-    rows = rows.withColumn("file_day", _file_day()).withColumn("batch", F.lit(int(batch_id)))
+    rows = rows.withColumn("file_day", _file_day()).withColumn("batch", F.lit(key))
     _replace_partitions(rows.hint("rebalance", "file_day"), _table(store, "landed"), "batch", "file_day")
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == int(batch_id))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == key)
     kept = feed.kept_in_snapshot(feed.feed_stock_id(), feed.feed_level())
     files = landed.groupBy("file_name").agg(
         F.min("line_no").alias("first_line"), F.min_by("data_date", "line_no").alias("data_date"),
         F.max("landed_at").alias("landed_at"), F.count_if(kept).alias("n_kept"))
-    _replace_partitions(files.withColumn("batch", F.lit(int(batch_id))), _table(store, "manifest"), "batch")
+    _replace_partitions(files.withColumn("batch", F.lit(key)), _table(store, "manifest"), "batch")
 
 
 def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFrame | None = None,
-                     report_path: str | None = None) -> None:
-    """Merge one micro-batch of landed feed rows into the store (idempotent per batch id)."""
+                     report_path: str | None = None, stream: str = "", packed: bool = True) -> None:
+    """Merge one micro-batch of landed feed rows into the store (idempotent per stream and batch id).
+
+    ``packed`` spends a shuffle to write each date as few files; without it merges
+    are quicker and leave the packing to ``snapshot_store(...).compact()``.
+    """
     spark = batch.sparkSession
-    _land(batch, batch_id, store)
+    key = f"{stream}-{int(batch_id)}"
+    _land(batch, key, store)
     manifest = _manifest(spark, store)
-    mine = F.col("batch") == int(batch_id)
+    mine = F.col("batch") == key
     now, before = _files(manifest), _files(manifest.where(~mine))
     touched = now.select("file_name", "date").unionByName(before.select("file_name", "date")).join(
-        manifest.where(mine).select("file_name"), "file_name", "left_semi").select("date").distinct()
-    winners = feed.latest_files(now).where(F.col("n_kept") > 0).join(touched, "date", "left_semi")
+        manifest.where(mine).select("file_name"), "file_name", "left_semi").where("date is not null")
+    touched = [r["date"] for r in touched.select("date").distinct().collect()]
+    winners = feed.latest_files(now).where(F.col("n_kept") > 0).where(F.col("date").isin(touched))
     side, _ = measured_broadcast(winners.select("file_name", "date", _file_day().alias("file_day")))
     days = [r["file_day"] for r in side.select("file_day").distinct().collect()]
     landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("file_day").isin(days))
     snap = snapshot.normalize_feed(landed.drop("file_day").join(side.drop("file_day"), "file_name"))
-    out = snap.withColumn("year", F.year("date")).hint("rebalance", "year", "date").sortWithinPartitions(
-        "year", "date")
-    _replace_partitions(out, _table(store, "snapshot"), "year", "date")
+    # A date whose newest file keeps no row is switched to a write without it.
+    snapshot_store(spark, store).replace(
+        (snap.hint("rebalance", "date") if packed else snap).sortWithinPartitions("date"), touched)
     if report_path is not None:
         write_report_from_store(spark, store, names, report_path)
 
 
+def compact_store(spark: SparkSession, store: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Pack the snapshot's dates into fewer files; the rows, with the files of their date before and after."""
+    table = snapshot_store(spark, store)
+    before = table.files().select("date", F.col("files").alias("files_before")).checkpoint()
+    table.compact(target_bytes)
+    after = table.files().select("date", F.col("files").alias("files_after")).checkpoint()
+    # One row per snapshot date.
+    sides = F.broadcast(before.join(after, "date"))
+    return _snapshot_of(spark, store).join(sides, "date").select(
+        *snapshot.SNAPSHOT_COLUMNS, "files_before", "files_after")
+
+
 def write_report_from_store(spark: SparkSession, store: str, names: DataFrame | None, report_path: str) -> None:
     """Recompute the change report from the store's two newest dates and rewrite it."""
     newest = stored_dates(spark, store)[-2:]
@@ -134,13 +158,17 @@ def write_report_from_store(spark: SparkSession, store: str, names: DataFrame |
 
 def start_snapshot_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                           names: DataFrame | None = None, report_path: str | None = None,
-                          max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
+                          max_files_per_trigger: int = 8, available_now: bool = True,
+                          packed: bool = True) -> StreamingQuery:
     """Start the landed-feed stream into ``store`` (and ``report_path`` when given)."""
     source = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_feed_batch(batch, batch_id, store, names, report_path)
+        # The checkpoint names its stream, whatever folder it is in.
+        stream = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").select(
+            F.get_json_object("value", "$.id")).first()[0]
+        merge_feed_batch(batch, batch_id, store, names, report_path, stream, packed)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -175,30 +175,30 @@ def test_published_and_consistency(spark, folder, reference):
 
 
 def test_golden_week(spark):
-    """Hand-computed values for one week of a security's history (made-up file for the test)."""
-    bands = ["1-999", "1,000-5,000", "5,001-10,000", "10,001-15,000", "15,001-20,000", "20,001-30,000",
-             "30,001-40,000", "40,001-50,000", "50,001-100,000", "100,001-200,000", "200,001-400,000",
-             "400,001-600,000", "600,001-800,000", "800,001-1,000,000", "1,000,001以上"]
-    holders = [1749, 3041, 0, 0, 0, 0, 0, 0, 0, 17, 8, 6, 1, 0, 4]
-    shares = [500000, 13597754, 0, 0, 0, 0, 0, 0, 0, 2677000, 2028429, 3041467, 640500, 0, 40052000]
-    pct = ["0.79", "22.79", "0", "0", "0", "0", "0", "0", "0", "4.28", "3.24", "4.86", "1.02", "0", "64.04"]
+    """Values worked out by hand for one week of an invented security with 200 million shares and 7,300 holders."""
+    week = {  # band: holders, million shares, percent
+        "1-999": (2000, 1, "0.50"), "1,000-5,000": (4000, 9, "4.50"), "5,001-10,000": (500, 4, "2.00"),
+        "10,001-15,000": (240, 3, "1.50"), "15,001-20,000": (140, 2.5, "1.25"), "20,001-30,000": (100, 2.5, "1.25"),
+        "30,001-40,000": (60, 2, "1.00"), "40,001-50,000": (20, 1, "0.50"), "50,001-100,000": (70, 5, "2.50"),
+        "100,001-200,000": (40, 6, "3.00"), "200,001-400,000": (30, 8, "4.00"), "400,001-600,000": (20, 10, "5.00"),
+        "600,001-800,000": (10, 7, "3.50"), "800,001-1,000,000": (10, 9, "4.50"), "1,000,001以上": (60, 130, "65.00"),
+        "合　計": (7300, 200, "100.00")}
     lines = ["date,序,持股/單位數分級,人數,股數/單位數,占集保庫存數比例 (%),stock_id"]
-    for i, (b, h, s, p) in enumerate(zip(bands, holders, shares, pct), start=1):
-        lines.append(f'20260717,{i},"{b}","{h:,}","{s:,}",{p},6907')
-    lines.append(f'20260717,16,合　計,"{sum(holders):,}","{sum(shares):,}",100.00,6907')
-    content = ("﻿" + "\n".join(lines) + "\n").encode("utf-8")
-    files = spark.createDataFrame([("history/6907_history.csv", dt.datetime(2026, 7, 18), bytearray(content))],
+    for seq, (band, (holders, millions, pct)) in enumerate(week.items(), 1):
+        lines.append(f'20260717,{seq},"{band}","{holders:,}","{int(millions * 1e6):,}",{pct},00X9')
+    content = ("\ufeff" + "\n".join(lines) + "\n").encode("utf-8")
+    files = spark.createDataFrame([("history/00X9_history.csv", dt.datetime(2026, 7, 18), bytearray(content))],
                                   "path string, written_at timestamp_ntz, content binary")
     rows = history.main_store_rows(history_files.history_load(files))
     m = history.history_metrics(rows).collect()[0]
-    assert (m.pct_100, m.pct_400, m.pct_1000) == pytest.approx((77.44, 69.92, 64.04))
-    assert m.total_holders == 4826
+    assert (m.pct_100, m.pct_400, m.pct_1000) == pytest.approx((85, 78, 65))
+    assert m.total_holders == 7300
     assert (m.holder_pct_100, m.holder_pct_400, m.holder_pct_1000) == pytest.approx(
-        (0.745959, 0.227932, 0.082884), abs=1e-6)
+        (170 / 73, 100 / 73, 60 / 73))
+    # The original analysis counts the total row too, and every band but the first as a large one.
     w = history.history_metrics(rows, as_written=True).collect()[0]
-    assert w.total_holders == 9652
-    assert w.holder_pct_100 == w.holder_pct_400 == w.holder_pct_1000 == pytest.approx(31.879403, abs=1e-6)
-    assert sum(shares) == 62537150
+    assert w.total_holders == 14600
+    assert w.holder_pct_100 == w.holder_pct_400 == w.holder_pct_1000 == pytest.approx(5300 / 146)
 
 
 def test_header_variants_and_encodings(spark):
