@@ -8,48 +8,44 @@ multisets of five-word shingles is 0.8 or more.  The steps:
    and each register keeps the earliest arrival, so two registers agree with
    a probability equal to the weighted similarity.
 2. Exact copies fold into one representative before anything is compared.
-3. Signatures are cut into bands.  In each bucket of equal bands, members are
-   paired with the bucket's most connected member and with its smallest texts
-   of about their size, so the pairs grow with the members and not with their
-   square.  Where texts share one passage and nothing else, the smallest is
-   similar to every text that any of them is similar to.
-4. Buckets of few members are then compared fully.  Texts in crowded buckets,
-   such as pages of one template, get a longer signature whose every register
-   is a bucket: the registers won by words of their own bring together the
-   few that share more than the template.
-5. Pairs whose signatures agree too little are dropped; every other pair is
-   verified on the full multisets, and the verified links form the classes.
-
-Signatures are random, so a link can be missed, with a small probability that
-falls as the similarity rises.
+3. Signatures are cut into bands, and texts with an equal band share a bucket.
+   Each text is compared with one hub, the text of most company that it meets
+   most often, and texts that are similar to their hub join its class.  A large group
+   is drawn together in this way by as many pairs as it has members.
+4. Texts whose buckets still hold several classes, such as pages of one
+   template, are settled exactly, by a prefix join of their whole multisets.
+
+Every link is verified on the full multisets.  Signatures are random, so two
+similar texts may share no band, and then a link can be missed: 2 in 10,000 at a
+similarity of 0.8, fewer above.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
-from math import log, sqrt
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdscope.llm.components import connected
-from holdscope.llm.words import counted, find_words, hash_spans, mix, shingles, slices
+from holdscope.llm.set_pairs import (
+    candidate_pairs,
+    classes_of,
+    hub_pairs,
+    in_mixed_buckets,
+    shared_by_others,
+    similar_pairs,
+)
+from holdscope.llm.words import Slice, counted, find_words, hash_spans, mix, shingles, slices
+from holdscope.operators.joins import measured_broadcast
 from holdscope.session import ensure_checkpoint_dir, ship_package
 
-SIMILARITY = 0.8
+# Least similarity, in percent.
+LEAST_PERCENT = 80
 REGISTERS = 64
 BAND_ROWS = 4
-# Registers of the longer signature of texts in crowded buckets.
-FINE_REGISTERS = 256
-# Buckets of up to so many members are compared fully.
-CROWDED = 50
-# Standard deviations by which signatures may agree less than similar texts should.
-SLACK = 5
-# Members checked against one copy of a hub's text.
-MEMBERS_PER_HUB_COPY = 200
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -96,168 +92,78 @@ def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int
     return out
 
 
-def _bands(times: np.ndarray, band_rows: int) -> np.ndarray:
-    bits = times.view(np.uint64).reshape(len(times), times.shape[1] // band_rows, band_rows)
-    total = np.zeros(bits.shape[:2], dtype=np.uint64)
-    for k in range(band_rows):
+def _bands(times: np.ndarray) -> np.ndarray:
+    """One number for each band of registers, and for its place in the signature."""
+    bits = times.view(np.uint64).reshape(len(times), -1, BAND_ROWS)
+    total = np.tile(np.arange(bits.shape[1], dtype=np.uint64), (len(times), 1))
+    for k in range(BAND_ROWS):
         total = mix(total + bits[:, :, k])
     return total.view(np.int64)
 
 
-def _sign(registers: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                row, start, end = find_words(part)
-                row, value, weight = counted(*shingles(row, hash_spans(part.data, start, end)))
-                total = np.bincount(row, weights=weight, minlength=part.rows).astype(np.int64)
-                at = np.flatnonzero(total)
-                times = signatures(row, value, weight, part.rows, registers)[at]
-                bands = _bands(times, band_rows)
-                # One byte of each register is enough to estimate how similar two texts are.
-                sketch = mix(times.view(np.uint64)).astype(np.uint8)
-                digests = [hashlib.blake2b(part.data[part.bounds[i]:part.bounds[i + 1]], digest_size=16).digest()
-                           for i in at]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(at + part.first)), pa.array(digests, pa.binary()),
-                    pa.array(total[at]), pa.array([x.tobytes() for x in sketch], pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32),
-                                             bands.reshape(-1)),
-                ], ["id", "digest", "words", "sketch", "bands"])
-    return run
-
-
-def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    part = next(slices(text, 1 << 62))
-    row, start, end = find_words(part)
-    _, value, weight = counted(*shingles(row, hash_spans(part.data, start, end)))
-    return value, weight
-
-
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two multisets (sorted values, weights)."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / max(1, a[1].sum() + b[1].sum() - shared))
-
-
-def _verify(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, bag = None, None
-        for batch in batches:
-            hubs, members = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            linked = []
-            for i, (at, member) in enumerate(zip(hubs, members, strict=True)):
-                own = _bag(batch.column(3).slice(i, 1))
-                if member is None:
-                    hub, bag = at, own
-                elif hub == at and similarity(bag, own) >= least:
-                    linked.append((at, member))
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in linked], pa.int64()),
-                                              pa.array([x[1] for x in linked], pa.int64())], ["a", "b"])
-    return run
-
-
-def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` (hub, member) whose texts are similar enough."""
-    sizes = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_HUB_COPY).alias("copies"))
-    spread = pairs.join(sizes, "hub").select(
-        "hub", F.pmod(F.xxhash64("member"), "copies").alias("copy"), "member", F.col("member").alias("id"))
-    heads = sizes.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"),
-                         F.lit(None).cast("long").alias("member"), F.col("hub").alias("id"))
-    rows = texts.join(spread.unionByName(heads), "id").select("hub", "copy", "member", "text")
-    # Each hub's text comes first in its group, then its members stream past it.
-    rows = rows.repartition("hub", "copy").sortWithinPartitions("hub", "copy", F.col("member").asc_nulls_first())
-    return rows.mapInArrow(_verify(least), "a long, b long")
-
-
-def _shared(buckets: DataFrame) -> DataFrame:
-    """Add ``size``, leaving out buckets whose members are all in one class."""
-    sizes = buckets.groupBy("band", "key").agg(
-        F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return buckets.join(sizes.where("low < high").drop("low", "high"), ["band", "key"])
-
-
-def _hub_pairs(buckets: DataFrame, least: float) -> DataFrame:
-    """Pair members with their bucket's most connected one and its smallest texts of about their size."""
-    # Similar texts are on the same level or on neighbouring ones.
-    rows = buckets.withColumn("level", F.floor(F.log("words") / F.lit(1e-9 - log(least))))
-    levels = rows.groupBy("band", "key", "level").agg(
-        F.min_by("member", F.struct("words", "member")).alias("small"),
-        F.max(F.struct("reach", (-F.col("member")).alias("m"))).alias("top"))
-    bucket = Window.partitionBy("band", "key")
-    upward = bucket.orderBy("level")
-    below = F.when(F.lag("level").over(upward) == F.col("level") - 1, F.lag("small").over(upward))
-    hubs = levels.select("band", "key", "level", F.array_distinct(F.array(
-        -F.max("top").over(bucket)["m"], "small", below)).alias("hubs"))
-    return rows.join(hubs, ["band", "key", "level"]).select(F.explode("hubs").alias("hub"), "member").where(
-        "hub != member").distinct()
+def _bags(column: pa.Array) -> Iterator[tuple[Slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, hash and weight of each distinct shingle of many texts."""
+    for part in slices(column):
+        row, start, end = find_words(part)
+        yield part, *counted(*shingles(row, hash_spans(part.data, start, end)))
 
 
-def _all_pairs(buckets: DataFrame) -> DataFrame:
-    """Every pair of different classes in buckets that are not crowded."""
-    few = buckets.where(F.col("size") <= CROWDED).select("band", "key", "member", "root")
-    others = few.select("band", "key", F.col("member").alias("hub"), F.col("root").alias("other"))
-    return few.join(others, ["band", "key"]).where("hub < member and root != other").select("hub", "member").distinct()
+def _digest(part: Slice, rows: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.blake2b(part.data[part.bounds[i]:part.bounds[i + 1]], digest_size=16).digest()
+                     for i in rows], pa.binary())
 
 
-def _likely(pairs: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` in different classes whose signatures agree nearly as much as similar texts' do."""
-    enough = least - SLACK * sqrt(least * (1 - least) / REGISTERS)
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, row, value, weight in _bags(batch.column(1)):
+            at = np.unique(row)
+            bands = _bands(signatures(row, value, weight, part.rows)[at])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(at + part.first)), _digest(part, at), pa.ListArray.from_arrays(
+                    np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32), bands.reshape(-1)),
+            ], ["id", "digest", "bands"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                    for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= enough))
 
-    own = known.select("member", "root", "sketch")
-    hubs = known.select(F.col("member").alias("hub"), F.col("root").alias("other"), F.col("sketch").alias("beside"))
-    return pairs.join(own, "member").join(hubs, "hub").where("root != other").select(
-        "hub", "member", "sketch", "beside").mapInArrow(run, "hub long, member long")
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multisets as sets: a shingle's further occurrences are members of their own."""
+    for batch in batches:
+        for part, row, value, weight in _bags(batch.column(1)):
+            time = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+            items = mix(np.repeat(value, weight) + time.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            bounds = np.searchsorted(np.repeat(row, weight), np.arange(part.rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(part.first, part.rows), _digest(part, np.arange(part.rows)),
+                pa.ListArray.from_arrays(bounds, items.view(np.int64))], ["id", "digest", "items"])
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      least: float = SIMILARITY) -> DataFrame:
+                      percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class), ``kept``.
 
     ``kept`` marks one document of each class.  Null texts and texts without
     a word are compared with nothing: each is a class of its own.  Ids are
-    whole numbers; rows without an id are left out, and repeated rows of one
-    id count once.  Other columns are ignored.
+    whole numbers; rows without an id are left out, and of rows that repeat an
+    id one counts.  Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    shape = "id long, digest binary, words long, sketch binary, bands array<long>"
-    signed = texts.where("text is not null").mapInArrow(_sign(REGISTERS, BAND_ROWS), shape).checkpoint()
-    copies = signed.groupBy("digest").agg(F.min("id").alias("rep"), *(
-        F.first(c).alias(c) for c in ("words", "sketch", "bands"))).checkpoint()
-    buckets = _shared(copies.select(F.col("rep").alias("member"), F.col("rep").alias("root"),
-                                    F.posexplode("bands").alias("band", "key"))).checkpoint()
-    reach = buckets.groupBy("member").agg(F.sum("size").alias("reach"), F.max("size").alias("most"))
-    known = copies.select(F.col("rep").alias("member"), F.col("rep").alias("root"), "words", "sketch").join(
-        reach, "member").checkpoint()
-    facts = known.select("member", "words", "reach")
-    pairs = _hub_pairs(buckets.join(facts, "member"), least).checkpoint()
-    links = _verified(texts, _likely(pairs, known, least).checkpoint(), least).checkpoint()
-    # What the hubs have left in different classes.
-    classes = connected(links).withColumnRenamed("node", "member")
-    known = known.drop("root").join(classes, "member", "left").withColumn(
-        "root", F.coalesce("root", "member")).checkpoint()
-    crowded = known.where(F.col("most") > CROWDED).select(F.col("member").alias("id"))
-    fine = texts.join(crowded, "id", "left_semi").mapInArrow(_sign(FINE_REGISTERS, 1), shape).select(
-        F.col("id").alias("member"), F.posexplode("bands").alias("band", "key"))
-    facts = known.select("member", "root", "words", "reach")
-    fine = _shared(fine.join(facts, "member")).checkpoint()
-    coarse = _shared(buckets.select("member", "band", "key").join(facts, "member"))
-    pairs = _hub_pairs(fine, least).unionByName(_all_pairs(fine)).unionByName(_all_pairs(coarse)).distinct()
-    more = _verified(texts, _likely(pairs, known, least).checkpoint(), least)
-    classes = connected(links.unionByName(more))
-    roots = copies.select("digest", "rep").join(classes.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "digest", F.coalesce("root", "rep").alias("class_id"))
-    found = signed.select("id", "digest").join(roots, "digest").select("id", "class_id")
-    everyone = texts.select("id").join(found, "id", "left").groupBy("id").agg(F.min("class_id").alias("class_id"))
-    return everyone.select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"),
-                           F.coalesce(F.col("class_id") == F.col("id"), F.lit(True)).alias("kept"))
+    signed = texts.where("text is not null").mapInArrow(_sign, "id long, digest binary, bands array<long>").checkpoint()
+    known = signed.groupBy("id").agg(F.min("digest").alias("digest")).checkpoint()
+    equal = known.groupBy("digest").agg(F.min("id").alias("id"))
+    buckets = shared_by_others(signed.join(equal, ["id", "digest"], "left_semi").select(
+        "id", F.explode("bands").alias("token"))).checkpoint()
+    company = buckets.groupBy("id").agg(F.sum("df").alias("typical"))
+    members, _ = measured_broadcast(company.select("id").join(equal, "id"))
+    sets = texts.join(members, "id", "left_semi").mapInArrow(_whole, "id long, digest binary, items array<long>")
+    sets = sets.join(members, ["id", "digest"], "left_semi").select("id", "items").checkpoint()
+    links = similar_pairs(sets, hub_pairs(buckets.join(company, "id")), percent).checkpoint()
+    classes = classes_of(members.select("id"), links).checkpoint()
+    left = in_mixed_buckets(buckets.select("token", "id").join(classes, "id")).select("id").distinct()
+    pairs = candidate_pairs(sets.join(left, "id", "left_semi"), classes, percent).checkpoint()
+    classes = classes_of(equal.select("id"), links.unionByName(similar_pairs(sets, pairs, percent)))
+    roots = known.join(equal.join(classes, "id").select("digest", "root"), "digest").select("id", "root")
+    return texts.select("id").distinct().join(roots, "id", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("class_id"),
+        F.coalesce(F.col("root") == F.col("id"), F.lit(True)).alias("kept"))
