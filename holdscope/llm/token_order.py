@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdscope.llm.words import _IS_SPACE, SpanHashes, mix, slices
+from holdscope.llm.words import _IS_SPACE, Slice, SpanHashes, mix, slices
 from holdscope.session import ship_package
 
 SEQUENCE_TOKENS = 512
@@ -39,7 +39,7 @@ _WIDE_SPACES = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A
 _ENCODERS: dict = {}
 # Words that a worker process has encoded before, and how many it remembers.
 _KNOWN: dict = {}
-MOST_KNOWN = 400_000
+MOST_KNOWN = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -77,50 +77,86 @@ def _odd_spaces(data: np.ndarray) -> np.ndarray:
     return np.concatenate([two, at[np.isin(code, _WIDE_SPACES)], np.flatnonzero((data >= 28) & (data < 32))])
 
 
-def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Token ids of many texts: (first text, ids, where each text's ids start) for each slice.
+@dataclass
+class _Known:
+    """Token ids of words, found by the words' hashes (sorted)."""
+
+    keys: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    tokens: np.ndarray
+
+    @staticmethod
+    def none() -> _Known:
+        return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16))
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.arange(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.flatnonzero(self.keys[at] != keys)
+
+    def add(self, keys: np.ndarray, length: np.ndarray, tokens: np.ndarray) -> None:
+        all_keys = np.concatenate([self.keys, keys])
+        order = np.argsort(all_keys, kind="stable")
+        start = np.concatenate([self.start, len(self.tokens) + np.cumsum(length) - length])
+        self.keys, self.start = all_keys[order], start[order]
+        self.length = np.concatenate([self.length, length])[order]
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+
+def _words(part: Slice, vocabulary: Vocabulary) -> tuple[_Known, np.ndarray, np.ndarray]:
+    """Known words with all those of a slice, which of them each word is, and the word each text starts with.
 
     Words met before are looked up, not encoded again.  Cutting before the white
     space that follows a word never changes the tokens.
     """
     encoder, widths = vocabulary.encoder()
-    for part in slices(column):
-        data, bounds = part.data, part.bounds
-        space = _IS_SPACE[data]
-        cut = np.zeros(len(data), dtype=bool)
-        cut[1:] = space[1:] & ~space[:-1]
-        # A text with other kinds of space is encoded whole, as those join the white space beside them.
-        for i in np.unique(np.searchsorted(bounds, _odd_spaces(data), "right") - 1):
-            cut[bounds[i]:bounds[i + 1]] = False
-        cut[bounds[:-1][np.diff(bounds) > 0]] = True
-        start = np.flatnonzero(cut)
-        end = np.append(start, len(data))[1:]
-        keys, first, which = np.unique(SpanHashes(data)(start, end), return_index=True, return_inverse=True)
-        raw, known = data.tobytes(), _KNOWN.setdefault(vocabulary, {})
-        if len(known) > MOST_KNOWN:
-            known.clear()
-        ids = [known.get(key) for key in keys.tolist()]
-        new = np.array([k for k, found in enumerate(ids) if found is None], dtype=np.int64)
-        # New words go to the encoder as one text, where their leading white space keeps them apart.
-        apart = space[start[first[new]]]
-        size = (end - start)[first[new]]
-        groups = [new[apart], *new[~apart][:, None]]
-        for group, sizes in zip(groups, [size[apart], *size[~apart][:, None]], strict=True):
-            if not len(group):
-                continue
-            words = b"".join([raw[start[k]:end[k]] for k in first[group]])
+    data, bounds = part.data, part.bounds
+    space = _IS_SPACE[data]
+    cut = np.zeros(len(data), dtype=bool)
+    cut[1:] = space[1:] & ~space[:-1]
+    # A text with other kinds of space is encoded whole, as those join the white space beside them.
+    for i in np.unique(np.searchsorted(bounds, _odd_spaces(data), "right") - 1):
+        cut[bounds[i]:bounds[i + 1]] = False
+    cut[bounds[:-1][np.diff(bounds) > 0]] = True
+    start = np.flatnonzero(cut)
+    end = np.append(start, len(data))[1:]
+    keys, first, which = np.unique(SpanHashes(data)(start, end), return_index=True, return_inverse=True)
+    known = _KNOWN.get(vocabulary)
+    if known is None or len(known.keys) > MOST_KNOWN:
+        known = _KNOWN[vocabulary] = _Known.none()
+    new = known.missing(keys)
+    # New words go to the encoder as one text, where their leading white space keeps them apart.
+    apart = space[start[first[new]]]
+    raw, found = data.tobytes(), []
+    for group in (new[apart], *new[~apart][:, None]):
+        if len(group):
+            lo, hi = start[first[group]], end[first[group]]
+            words = b"".join([raw[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)])
             tokens = np.array(encoder.encode_ordinary(words.decode("utf-8", "replace")), dtype=np.uint16)
-            cuts = np.searchsorted(np.cumsum(widths[tokens]), np.cumsum(sizes)) + 1
-            for k, lo, hi in zip(group.tolist(), [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True):
-                ids[k] = tokens[lo:hi].tobytes()
-                if hi - lo < 32:
-                    known[int(keys[k])] = ids[k]
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
-        flat = np.frombuffer(b"".join(ids), dtype=np.uint16)
-        n = length[which]
+            ends = np.searchsorted(np.cumsum(widths[tokens]), np.cumsum(hi - lo)) + 1
+            found.append((keys[group], np.diff(ends, prepend=0), tokens))
+    if found:
+        known.add(*map(np.concatenate, zip(*found, strict=True)))
+    return known, np.searchsorted(known.keys, keys)[which], np.searchsorted(start, bounds)
+
+
+def token_counts(column: pa.Array, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """How many tokens each of many texts has, slice by slice."""
+    for part in slices(column):
+        known, word, text = _words(part, vocabulary)
+        yield np.diff(np.append(0, np.cumsum(known.length[word]))[text])
+
+
+def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Token ids of many texts: (first text, ids, where each text's ids start) for each slice."""
+    for part in slices(column):
+        known, word, text = _words(part, vocabulary)
+        n = known.length[word]
         total = np.append(0, np.cumsum(n))
-        source = np.repeat((np.cumsum(length) - length)[which] - total[:-1], n) + np.arange(total[-1])
-        yield part.first, flat[source], total[np.searchsorted(start, bounds)]
+        source = np.repeat(known.start[word] - total[:-1], n) + np.arange(total[-1])
+        yield part.first, known.tokens[source], total[text]
 
 
 def permute(number: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -144,8 +180,8 @@ def _sequences(lengths: np.ndarray, room: int) -> np.ndarray:
 
 def _count(vocabulary: Vocabulary, room: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(int(_sequences(np.diff(bounds), room).sum())
-                    for batch in batches for _, _, bounds in encode(batch.column(1), vocabulary))
+        total = sum(int(_sequences(n, room).sum())
+                    for batch in batches for n in token_counts(batch.column(1), vocabulary))
         yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "sequences": [total]})
     return run
 
@@ -188,7 +224,10 @@ def write_shards(docs: DataFrame, path: str, vocabulary: Vocabulary, length: int
 
     ``docs`` (doc_id, text) must be a stored or checkpointed table, as it is
     read twice: to count sequences and to place them.  Null and empty texts
-    take one slot without tokens; rows without an id are left out.
+    take one slot without tokens; rows without an id are left out.  Repeated
+    rows each take slots of their own, other columns are ignored, and without
+    documents there are no shards.  The order follows from the key and from how
+    the table is stored: the same table written anew may be dealt out differently.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
@@ -233,6 +272,9 @@ def read_slots(spark: SparkSession, path: str, length: int = SEQUENCE_TOKENS,
                          pa.ListArray.from_arrays(ends, some["ids"][filled].astype(np.int32))],
                         ["slot", "shard", "position", "doc_id", "part", "n_tokens", "ids"])
 
-    files = spark.read.format("binaryFile").load(path).select("shard", "content")
+    # The shard's number is in its folder's name; without documents there is no such folder.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
+        "pathGlobFilter", "*.txt").load(path).select(
+        F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int").alias("shard"), "content")
     return files.mapInArrow(run, "slot long, shard int, position long, doc_id long, part int, n_tokens int, "
                                  "ids array<int>")
