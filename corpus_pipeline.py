@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdscope.llm import contamination, jobs, mixing, near_copies, toxicity
+from holdscope.operators.joins import measured_broadcast
 from holdscope.session import run_folder
 
 
@@ -19,9 +20,16 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    dropped = near_copies.near_copy_classes(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near copies, and one row of each document.
+
+    Documents without an id or without words are no copies and stay.
+    """
+    dropped, _ = measured_broadcast(near_copies.near_copy_classes(docs).where("not kept").select("doc_id"))
+    repeated, _ = measured_broadcast(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null"))
+    left = docs.join(dropped, "doc_id", "left_anti")
+    once = left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return once.select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
