@@ -39,7 +39,7 @@ _WIDE_SPACES = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A
 _ENCODERS: dict = {}
 # Words that a worker process has encoded before, and how many it remembers.
 _KNOWN: dict = {}
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 300_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class _Known:
 
     @staticmethod
     def none() -> _Known:
-        return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16))
+        return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint16))
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
@@ -99,9 +99,9 @@ class _Known:
     def add(self, keys: np.ndarray, length: np.ndarray, tokens: np.ndarray) -> None:
         all_keys = np.concatenate([self.keys, keys])
         order = np.argsort(all_keys, kind="stable")
-        start = np.concatenate([self.start, len(self.tokens) + np.cumsum(length) - length])
+        start = np.concatenate([self.start, (len(self.tokens) + np.cumsum(length) - length).astype(np.int32)])
         self.keys, self.start = all_keys[order], start[order]
-        self.length = np.concatenate([self.length, length])[order]
+        self.length = np.concatenate([self.length, length.astype(np.int32)])[order]
         self.tokens = np.concatenate([self.tokens, tokens])
 
 
@@ -153,7 +153,7 @@ def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.n
     """Token ids of many texts: (first text, ids, where each text's ids start) for each slice."""
     for part in slices(column):
         known, word, text = _words(part, vocabulary)
-        n = known.length[word]
+        n = known.length[word].astype(np.int64)
         total = np.append(0, np.cumsum(n))
         source = np.repeat(known.start[word] - total[:-1], n) + np.arange(total[-1])
         yield part.first, known.tokens[source], total[text]
