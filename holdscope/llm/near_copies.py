@@ -94,7 +94,7 @@ def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int
 
 def _bands(times: np.ndarray) -> np.ndarray:
     """One number for each band of registers, and for its place in the signature."""
-    bits = times.view(np.uint64).reshape(len(times), -1, BAND_ROWS)
+    bits = times.view(np.uint64).reshape(len(times), times.shape[1] // BAND_ROWS, BAND_ROWS)
     total = np.tile(np.arange(bits.shape[1], dtype=np.uint64), (len(times), 1))
     for k in range(BAND_ROWS):
         total = mix(total + bits[:, :, k])
