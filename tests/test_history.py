@@ -195,7 +195,7 @@ def test_golden_week(spark):
     assert m.total_holders == 7300
     assert (m.holder_pct_100, m.holder_pct_400, m.holder_pct_1000) == pytest.approx(
         (170 / 73, 100 / 73, 60 / 73))
-    # The original analysis counts the total row too, and every band but the first as a large one.
+    # As written, the total row counts too, and every band but the first is a large one.
     w = history.history_metrics(rows, as_written=True).collect()[0]
     assert w.total_holders == 14600
     assert w.holder_pct_100 == w.holder_pct_400 == w.holder_pct_1000 == pytest.approx(5300 / 146)
