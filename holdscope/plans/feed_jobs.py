@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdscope.operators import changes, concentration, snapshot, weekly
+from holdscope.operators import changes, concentration, signals, snapshot, versions, weekly
 from holdscope.operators.joins import measured_broadcast
 from holdscope.session import run_folder
 from holdscope.sources import exports, feed, securities
@@ -347,3 +347,32 @@ def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = snapshot.normalize_feed(rows.join(wanted, "file_name"), ["file_name"])
     panel = concentration.concentration_panel(snap, version=["file_name"])
     return weekly.report_revisions(panel, files, names(spark, tables_dir))
+
+
+def snapshot_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The snapshot store with every earlier version of its rows, written date by date and read back."""
+    store = store or run_folder(spark, "snapshot-versions")
+    rows = _feed(spark, tables_dir)
+    files = versions.landings(feed.feed_file_catalog(rows)).checkpoint()
+    # One short row per date.
+    dates = [r["date"] for r in files.select("date").distinct().collect()]
+    versions.version_store(spark, store).replace(versions.snapshot_versions(rows, files), dates)
+    return versions.read_versions(spark, store)
+
+
+# ---- what changes mean ------------------------------------------------------
+
+def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why large holders' share changed each week: holders, their holdings or the total."""
+    return signals.change_drivers(*_snapshot_and_dates(spark, tables_dir), names(spark, tables_dir))
+
+
+def unusual_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly changes that are out of the ordinary for the security itself, as alerts."""
+    snap, dates = _snapshot_and_dates(spark, tables_dir)
+    return signals.unusual_moves(concentration.concentration_trend(snap), dates, names(spark, tables_dir))
+
+
+def report_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the weekly ranking tells anything about the weeks after it."""
+    return signals.report_backtest(*_snapshot_and_dates(spark, tables_dir), names(spark, tables_dir))
