@@ -11,6 +11,7 @@ from holdscope.operators import versions
 from holdscope.plans import feed_jobs, feed_sql
 from tests.support import compare_rows, data_dir, duck, spark_rows
 
+
 @pytest.fixture(scope="module")
 def store(spark):
     """Folder, rows by security and date, dates, names, reports and trend of a set of tables."""
