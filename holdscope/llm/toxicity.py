@@ -67,8 +67,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _segments(at: np.ndarray, gain: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments of one text, from its scored words alone."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    """All maximal scoring segments of one text, from its scored words alone, in linear time.
+
+    Each segment remembers the nearest earlier one that began at a lower
+    total, so the search for one to join never passes the same segments twice.
+    """
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, nearest lower
     total, last = 0.0, -1
     for i, g in zip(at.tolist(), gain.tolist(), strict=True):
         total += NEUTRAL * (i - last - 1)
@@ -80,10 +84,13 @@ def _segments(at: np.ndarray, gain: np.ndarray) -> list[tuple[int, int, float]]:
                 if found[k][3] >= total:
                     break
                 first, before = found[k][0], found[k][2]
+                lower = found[k][4]
                 del found[k:]
-            k -= 1
-        found.append((first, i, before, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+                k = lower
+            else:
+                k = found[k][4]
+        found.append((first, i, before, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _scan(model: ToxicityModel, column: pa.Array) -> Iterator[tuple[Slice, np.ndarray, np.ndarray, np.ndarray, dict]]:
