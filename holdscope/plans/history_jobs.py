@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdscope.operators import changes, concentration, history, ingest
+from holdscope.operators import changes, concentration, history, ingest, repair
 from holdscope.plans import feed_jobs
 from holdscope.session import run_folder
 from holdscope.sources import exports, history_files, pages
@@ -277,6 +277,15 @@ def history_refresh_runs(spark: SparkSession, tables_dir: str, store: str | None
     return read_run_store(spark, store)
 
 
+def history_store_repair(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Both history stores as one clean store, one CSV file per security, and what was mended."""
+    store = store or run_folder(spark, "repaired-history")
+    exports.write_history_csv(repair.repaired_history(loaded(spark, tables_dir)), store, repair.REPAIR_FLAGS)
+    return read_history_store(spark, store, repair.REPAIR_FLAGS).select(
+        "stock_id", "date", "band_label", "seq", "holders", "shares", "pct",
+        *[F.col(c).cast("boolean").alias(c) for c in repair.REPAIR_FLAGS])
+
+
 # ---- feed and history together ----------------------------------------------
 
 def snapshot_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
