@@ -91,13 +91,20 @@ def parse_yyyymmdd(c) -> Column:
     return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
-def parse_date(c) -> Column:
-    """``yyyyMMdd`` or ISO ``yyyy-MM-dd`` text as a date, else null."""
+def parse_date(c, strict: bool = False) -> Column:
+    """``yyyyMMdd`` or ISO ``yyyy-MM-dd`` text as a date, else null.
+
+    With ``strict`` text that is no date stops the job with an error that names
+    it; null and blank text stay null.
+    """
     t = trim_ws(c)
-    return F.coalesce(
+    date = F.coalesce(
         F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd")),
         F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
     )
+    if not strict:
+        return date
+    return F.when(date.isNull() & (t != ""), F.raise_error(F.concat(F.lit("unreadable date: "), t)).cast("date")).otherwise(date)
 
 
 def date_key(c) -> Column:

@@ -36,7 +36,8 @@ def test_snapshot_files_have_their_names_and_others_stay(spark, tmp_path):
 
 
 def test_entities_are_decoded_once(spark):
-    cells = {"1&#x3000;2": "1　2", "a&#12288;b": "a　b", "&amp;#38;": "&#38;", "&#38;lt;": "&lt;",
+    cells = {"a&mdash;b&middot;c": "a—b·c", "&frac12;&Eacute;&eacute;": "½Éé", "&unknown;": "&unknown;",
+             "1&#x3000;2": "1　2", "a&#12288;b": "a　b", "&amp;#38;": "&#38;", "&#38;lt;": "&lt;",
              "x &unknown; & y": "x &unknown; & y", "<b>&#x1F600;</b>": "\U0001F600"}
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     assert {r[0]: r[1] for r in df.select("c", cell_text(F.col("c"))).collect()} == cells

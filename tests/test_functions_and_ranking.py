@@ -29,6 +29,12 @@ def _one(spark, col, values, schema="v string"):
     return [r[0] for r in df.select(col(F.col("v"))).collect()]
 
 
+def test_strict_dates_name_the_text_that_is_none(spark):
+    assert _one(spark, lambda c: parse_date(c, strict=True), ["20260717", None, " "]) == [dt.date(2026, 7, 17), None, None]
+    with pytest.raises(Exception, match="unreadable date: 20260230"):
+        _one(spark, lambda c: parse_date(c, strict=True), ["20260717", "20260230"])
+
+
 def test_band_lower_bound(spark):
     got = _one(spark, band_lower_bound, ["1-999", "400,001-600,000", "1,000,001以上", "合　計", None,
                                          "差異數調整（說明4）"])
