@@ -123,3 +123,26 @@ def test_repair_of_dates_and_conflicts(spark):
     by_label = {r[2]: r for r in got}
     assert by_label["1-999"][-2] and by_label["1,000-5,000"][5] == 333 and by_label["1,000-5,000"][-1]
     assert "lost" not in by_label and "last" not in by_label
+
+
+def test_large_feed_files_are_read_in_pieces(spark, tmp_path):
+    """Made-up files: a long one, one with its header twice and one with a line end inside a field."""
+    lines = {"20260703": [f"20260703,{n:06},{k},1,{n},1.00" for n in range(9_000) for k in (15, 17)],
+             "20260710": ["20260710,0001,15,1,5,1.00", FEED.strip(), "20260710,0001,17,1,5,1.00", ",0001,15,1,7,1.00"],
+             "20260717": ['20260717,"00\n01",15,1,5,1.00', '20260717,0002,17,"1",5,1.00']}
+    (tmp_path / "in").mkdir()
+    for day, text in lines.items():
+        (tmp_path / "in" / f"stock_dist_{day}.csv").write_text("﻿" + FEED + "\r\n".join(text) + "\n", newline="")
+    piece = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = intake.take_in_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    assert sorted((r.path[-12:-4], r.status, r.n_rows) for r in found) == [
+        ("20260703", "loaded", 18_000), ("20260710", "loaded", 3), ("20260717", "loaded", 2)]
+    rows = spark.read.parquet(str(tmp_path / "out" / "snapshots" / "rows"))
+    assert [r.shares for r in rows.where("date = '2026-07-10' and level = 15").collect()] == [7]
+    assert {r.stock_id for r in rows.where("date = '2026-07-17'").collect()} == {"00\n01", "0002"}
+    stored = spark.read.parquet(str(tmp_path / "out" / "feed_rows")).where("data_date = '20260703'")
+    assert stored.select("_metadata.file_path").distinct().count() > 3
