@@ -10,11 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdscope.llm.spans import clear_of, listed, locate
-from holdscope.session import ensure_checkpoint_dir
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 FORMS = {
@@ -24,8 +23,8 @@ FORMS = {
     "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+", None),
 }
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
-SAMPLE_DOCUMENTS = 500
-SAMPLE_KEYS = 5_000
+# Random keys made to learn from.
+KEYS = 5_000
 # Share of ordinary identifiers that may score above the threshold.
 FALSE_ALARMS = 0.0005
 
@@ -39,47 +38,72 @@ class KeyModel:
 
 
 def _ratio(token: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio of a token's character pairs."""
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    """Mean log-likelihood ratio of the character pairs of a token, which has two characters at least."""
     # One literal, folded to an array when the query is planned.
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     width = len(ALPHABET) + 1
-    steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                       lambda a, b: F.get(table, a * width + b))
-    return F.aggregate(steps, F.lit(0.0), lambda s, x: s + x) / F.greatest(F.size(steps), F.lit(1))
-
-
-def _samples(docs: DataFrame) -> DataFrame:
-    """``token, random``: random keys in the usual encodings, and identifiers built of the texts' own words."""
-    ids = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
-        SAMPLE_DOCUMENTS)
-    chosen = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
-    words = F.expr("regexp_extract_all(text, '[A-Za-z]{3,}', 0)")
-    joined = F.expr("transform(sequence(1, size(w) div 3), i -> concat_ws(case i % 3 when 0 then '_' when 1 then '-' "
-                    "else '' end, w[3 * i - 3], w[3 * i - 2], w[3 * i - 1], case when i % 2 = 0 then i end))")
-    plain = chosen.select(words.alias("w")).where("size(w) >= 3").select(F.explode(joined).alias("token"))
-    keys = docs.sparkSession.range(SAMPLE_KEYS).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("k"))
+
+    def mean(chars: Column) -> Column:
+        place = lambda i: F.instr(F.lit(ALPHABET), F.get(chars, i))
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars) - 1), F.lit(0.0), lambda s, i: s + F.get(
+            table, place(i - 1) * width + place(i))) / (F.size(chars) - 1)
+
+    # The token is split once, however often its characters are looked up.
+    return F.get(F.transform(F.array(F.split(token, "")), mean), 0)
+
+
+def _words(docs: DataFrame) -> DataFrame:
+    """``w``: the words of every text that has three or more."""
+    return docs.where("text is not null").select(F.expr("regexp_extract_all(text, '[A-Za-z]{3,}', 0)").alias("w")).where(
+        "size(w) >= 3")
+
+
+# Three neighbouring words make an identifier, joined in one of three ways; every other one ends in a number.
+_MARK = "case i % 3 when 0 then '_' when 1 then '-' else '' end"
+
+
+def _identifiers(words: DataFrame) -> DataFrame:
+    """``token``: the ordinary identifiers of all texts."""
+    return words.select(F.explode(F.expr(
+        f"transform(sequence(1, size(w) div 3), i -> concat_ws({_MARK}, w[3 * i - 3], w[3 * i - 2], w[3 * i - 1], "
+        "case when i % 2 = 0 then i end))")).alias("token"))
+
+
+def _pieces(words: DataFrame) -> DataFrame:
+    """``token``: the words and joints of those identifiers, which have the same character pairs but repeat much more."""
+    return words.select(F.explode(F.expr(
+        "flatten(transform(sequence(1, size(w) div 3), i -> array(w[3 * i - 3], w[3 * i - 2], w[3 * i - 1], "
+        f"concat(right(w[3 * i - 3], 1), {_MARK}, left(w[3 * i - 2], 1)), "
+        f"concat(right(w[3 * i - 2], 1), {_MARK}, left(w[3 * i - 1], 1)), "
+        f"if(i % 2 = 0, concat(right(w[3 * i - 1], 1), {_MARK}, i), ''))))")).alias("token")).where("token <> ''")
+
+
+def _keys(spark: SparkSession) -> DataFrame:
+    """``token``: random keys in the usual encodings."""
+    keys = spark.range(KEYS).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("k"))
     base64, hexa = F.base64("k"), F.lower(F.hex("k"))
-    keys = keys.select(F.explode(F.array(base64, F.regexp_replace(base64, "[+/=]", ""), hexa)).alias("token"))
-    return plain.withColumn("random", F.lit(0)).unionByName(keys.withColumn("random", F.lit(1)))
+    return keys.select(F.explode(F.array(base64, F.regexp_replace(base64, "[+/=]", ""), hexa)).alias("token"))
 
 
-def fit(docs: DataFrame) -> KeyModel:
-    """Train both character models on a bounded, labelled sample."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    samples = _samples(docs).checkpoint()
-    pairs = samples.select("random", F.explode(F.expr(
+def _pair_counts(tokens: DataFrame) -> dict[str, int]:
+    """How often each two characters follow each other: at most one entry for each pair of the alphabet's."""
+    pairs = tokens.groupBy("token").count().select("count", F.explode(F.expr(
         "transform(sequence(1, length(token) - 1), i -> substring(token, i, 2))")).alias("pair"))
-    # At most one row for each pair of the alphabet's characters.
-    counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
+    return {r["pair"]: r["n"] for r in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect()}
+
+
+def fit(docs: DataFrame) -> KeyModel:
+    """Train both character models, the ordinary one and its threshold on the identifiers of all texts."""
+    words = _words(docs)
+    counts = [_pair_counts(_pieces(words)), _pair_counts(_keys(docs.sparkSession))]
     width = len(ALPHABET) + 1
     ratios = [0.0] * width ** 2
     for i, a in enumerate(ALPHABET, 1):
-        total = [sum(counts.get((k, a + b), 0) for b in ALPHABET) for k in (0, 1)]
+        total = [sum(c.get(a + b, 0) for b in ALPHABET) for c in counts]
         for j, b in enumerate(ALPHABET, 1):
-            odds = [(counts.get((k, a + b), 0) + 0.5) / (total[k] + 0.5 * len(ALPHABET)) for k in (0, 1)]
+            odds = [(c.get(a + b, 0) + 0.5) / (n + 0.5 * len(ALPHABET)) for c, n in zip(counts, total, strict=True)]
             ratios[i * width + j] = log(odds[1] / odds[0])
-    scored = samples.where("random = 0 and length(token) >= 20").select(_ratio(F.col("token"), ratios).alias("x"))
+    scored = _identifiers(words).where("length(token) >= 20").select(_ratio(F.col("token"), ratios).alias("x"))
     limit = scored.agg(F.percentile_approx("x", 1 - FALSE_ALARMS, 10_000)).first()[0]
     return KeyModel(ratios, max(0.0, limit or 0.0))
 
