@@ -84,8 +84,16 @@ def change_drivers(snapshot: DataFrame, dates: DataFrame, names: DataFrame) -> D
 
 def _median(values: Column) -> Column:
     """Median of an array of doubles; an even number takes the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    return F.get(F.transform(F.array(F.sort_array(values)), middle), 0)
+
+
+def _with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column worked out once for each row; a plain one is worked out again wherever a filter or list uses it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def unusual_moves(trend: DataFrame, dates: DataFrame, names: DataFrame, weeks: int = BASELINE_WEEKS,
@@ -105,8 +113,8 @@ def unusual_moves(trend: DataFrame, dates: DataFrame, names: DataFrame, weeks: i
     # At most one change a week, so the lists are short.
     past = steps.where("change is not null").withColumn(
         "past", F.collect_list("change").over(own.rangeBetween(-weeks, -1))).where(F.size("past") >= least)
-    judged = past.withColumn("usual", _median(F.col("past"))).withColumn(
-        "spread", _median(F.transform("past", lambda x: F.abs(x - F.col("usual")))))
+    judged = _with_once(past, "usual", _median(F.col("past")))
+    judged = _with_once(judged, "spread", _median(F.transform("past", lambda x: F.abs(x - F.col("usual")))))
     away = F.abs(F.col("change") - F.col("usual"))
     found = judged.where((away > spreads * F.col("spread")) & (away > NO_DIFFERENCE))
     score = F.when(F.col("spread") >= NO_DIFFERENCE, (F.col("change") - F.col("usual")) / F.col("spread"))

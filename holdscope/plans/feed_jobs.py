@@ -369,8 +369,13 @@ def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unusual_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly changes that are out of the ordinary for the security itself, as alerts."""
-    snap, dates = _snapshot_and_dates(spark, tables_dir)
-    return signals.unusual_moves(concentration.concentration_trend(snap), dates, names(spark, tables_dir))
+    winners = winning_files(spark, tables_dir)
+    listed, _ = measured_broadcast(names(spark, tables_dir))
+    # Only listed codes can give an alert, so others are left out before anything is shuffled or parsed.
+    rows = feed.rows_of_latest_files(_feed(spark, tables_dir), winners).join(
+        listed.select(F.col("stock_id").alias("listed")), feed.feed_stock_id() == F.col("listed"), "left_semi")
+    trend = concentration.concentration_trend(snapshot.normalize_feed(rows))
+    return signals.unusual_moves(trend, snapshot_dates(winners), listed)
 
 
 def report_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from holdscope.operators import versions
+from holdscope.operators import signals, versions
 from holdscope.plans import feed_jobs, feed_sql
 from tests.support import compare_rows, data_dir, duck, spark_rows
 
@@ -99,3 +99,12 @@ def test_versions_give_the_store_at_any_moment(spark, store, tmp_path):
                     f"'{folder}/feed_rows.parquet') WHERE landed_at <= TIMESTAMP '{moment}'")
         want = con.execute(feed_sql.FEED_TO_SNAPSHOT_SQL).fetchall()
         assert compare_rows(spark_rows(versions.read_as_of(spark, path, moment)), want) is None
+
+
+def test_medians_are_worked_out_once(spark):
+    """Filters and scores use the medians again without sorting again (made-up series)."""
+    trend = spark.createDataFrame([("1", "2026-01-02", 5.0)], "stock_id string, date string, pct_100 double").selectExpr(
+        "stock_id", "date(date) date", "pct_100")
+    names = spark.createDataFrame([("1", "one")], "stock_id string, stock_name string")
+    plan = signals.unusual_moves(trend, trend.select("date"), names)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort(") + plan.count("sort_array(") == 2
