@@ -102,3 +102,12 @@ def test_feed_agreement(spark):
         spark.createDataFrame(stored, f"stock_id string, date date, band_label string, {values}"),
         spark.createDataFrame(fed, f"stock_id string, date date, level int, {values}"))
     assert [tuple(r) for r in got.collect()] == [("2330", day, 4, 1, 1, 1)]
+
+
+def test_rows_of_a_store_are_copied_with_their_dates(spark, tmp_path):
+    """Dates need not be counted before the rows are written (made-up rows)."""
+    rows = spark.sql("SELECT '01' stock_id, date'2026-07-03' + 7 * id date, 15 level, 1L holders, 2L shares, "
+                     "CAST(1 AS decimal(9,2)) pct FROM (SELECT CAST(id AS int) id FROM range(3))")
+    feed_jobs.write_snapshot_store(rows, None, str(tmp_path))
+    assert len(feed_jobs.stored_snapshot_dates(spark, str(tmp_path))) == 3
+    assert sorted(feed_jobs.read_snapshot_store(spark, str(tmp_path)).collect()) == sorted(rows.collect())
