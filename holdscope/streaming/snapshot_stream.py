@@ -37,7 +37,7 @@ from holdscope.operators import changes, concentration, snapshot
 from holdscope.operators.joins import measured_broadcast
 from holdscope.sources import feed
 from holdscope.sources.dated_store import TARGET_BYTES, DatedStore
-from holdscope.sources.tables import TABLE_COLUMNS
+from holdscope.sources.tables import TABLE_COLUMNS, landed_files
 
 FEED_SCHEMA = ("file_name string, line_no bigint, data_date string, code string, level string, holders string, "
                "shares string, pct string, pct_header string, landed_at timestamp_ntz")
@@ -103,7 +103,7 @@ def _land(batch: DataFrame, key: str, store: str) -> None:
     landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == key)
     kept = feed.kept_in_snapshot(feed.feed_stock_id(), feed.feed_level())
     files = landed.groupBy("file_name").agg(
-        F.min("line_no").alias("first_line"), F.min_by("data_date", "line_no").alias("data_date"),
+        F.min("line_no").alias("first_line"), feed.first_day().alias("data_date"),
         F.max("landed_at").alias("landed_at"), F.count_if(kept).alias("n_kept"))
     _replace_partitions(files.withColumn("batch", F.lit(key)), _table(store, "manifest"), "batch")
 
@@ -158,11 +158,13 @@ def write_report_from_store(spark: SparkSession, store: str, names: DataFrame |
 
 def start_snapshot_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                           names: DataFrame | None = None, report_path: str | None = None,
-                          max_files_per_trigger: int = 8, available_now: bool = True,
+                          max_files_per_trigger: int | None = 8, available_now: bool = True,
                           packed: bool = True) -> StreamingQuery:
-    """Start the landed-feed stream into ``store`` (and ``report_path`` when given)."""
-    source = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    """Start the landed-feed stream into ``store`` (and ``report_path`` when given).
+
+    A batch takes up to ``max_files_per_trigger`` files; None: all that have landed by then.
+    """
+    source = landed_files(spark, FEED_SCHEMA, landing, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The checkpoint names its stream, whatever folder it is in.
