@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdscope.llm import contamination, jobs, mixing, near_copies, toxicity
 from holdscope.operators.joins import measured_broadcast
-from holdscope.session import run_folder
+from holdscope.session import run_folder, shuffle_files_removed
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +24,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without an id or without words are no copies and stay.
     """
-    dropped, _ = measured_broadcast(near_copies.near_copy_classes(docs).where("not kept").select("doc_id"))
-    repeated, _ = measured_broadcast(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null"))
+    with shuffle_files_removed(spark):
+        dropped, _ = measured_broadcast(near_copies.near_copy_classes(docs).where("not kept").select("doc_id"))
+        repeated, _ = measured_broadcast(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null"))
     left = docs.join(dropped, "doc_id", "left_anti")
     once = left.join(repeated, "doc_id", "left_anti").unionByName(
         left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
