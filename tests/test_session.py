@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from holdscope.llm import shingle_join
+from holdscope.llm import near_copies, shingle_join
 from holdscope.session import shuffle_files_removed
 
 
@@ -35,7 +35,7 @@ def test_shuffle_files_go_when_a_step_is_checkpointed(spark):
     assert shuffles_on_disk(spark) > before
 
 
-@pytest.mark.parametrize("find", [shingle_join.linked_documents])
+@pytest.mark.parametrize("find", [shingle_join.linked_documents, near_copies.near_copy_classes])
 def test_similar_documents_are_found_without_piling_up_shuffle_files(spark, find):
     """Made-up texts in groups that differ in a word; only the last, unfinished step may shuffle later."""
     words = " ".join(f"w{n}" for n in range(60))
