@@ -8,11 +8,14 @@ A file-source stream reads landed feed rows; every micro-batch is merged by
    date, its landing time and how many rows a snapshot keeps.  Both are
    partitioned by stream and batch, so a replay after a failure overwrites
    exactly what it wrote before, and a new stream on an old store nothing.
+   Rows are stored as they come, without a shuffle.
    A file may arrive spread over several batches; its parts
    meet in the manifest.
 2. Every date that a file of the batch has, or had before, is rebuilt from the
    file that now counts for it: the latest landed, whatever order files
-   arrived in.  Late files of any age are accepted and no watermark is used.
+   arrived in.  Only batches that brought a part of such a file are read, and
+   one shuffle both finds the rows that count and deals them out to the files
+   written.  Late files of any age are accepted and no watermark is used.
    All these dates change in one step; other dates stay as they are.
 3. With a report folder, the change report is recomputed from the two newest
    dates and rewritten.
@@ -28,7 +31,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,9 +47,12 @@ FEED_SCHEMA = ("file_name string, line_no bigint, data_date string, code string,
 STORE_SCHEMA = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2)"
 
 
-LANDED_SCHEMA = FEED_SCHEMA + ", file_day string, batch string"
+LANDED_SCHEMA = FEED_SCHEMA + ", batch string"
 MANIFEST_SCHEMA = ("file_name string, first_line bigint, data_date string, landed_at timestamp_ntz, n_kept bigint, "
                    "batch string")
+# Rows of a date that one task merges into one file, and how many tasks share a date when merges are to be quick.
+ROWS_PER_FILE = 2_000_000
+QUICK_PARTS = 4
 
 
 def _table(store: str, name: str) -> str:
@@ -57,11 +63,6 @@ def _replace_partitions(df: DataFrame, path: str, *keys: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def _file_day() -> Column:
-    """The day in a file's name: the same for all parts of a file, so they share a partition."""
-    return F.regexp_extract("file_name", feed.FEED_FILE_NAME, 2)
-
-
 def _files(manifest: DataFrame) -> DataFrame:
     """One row per landed file over all its parts, dated by its lowest line."""
     whole = manifest.groupBy("file_name").agg(
@@ -98,8 +99,7 @@ def _land(batch: DataFrame, key: str, store: str) -> None:
     """Add a batch's rows to the landed rows and its files to the manifest."""
     spark = batch.sparkSession
     rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
-    rows = rows.withColumn("file_day", _file_day()).withColumn("batch", F.lit(key))
-    _replace_partitions(rows.hint("rebalance", "file_day"), _table(store, "landed"), "batch", "file_day")
+    _replace_partitions(rows.withColumn("batch", F.lit(key)), _table(store, "landed"), "batch")
     landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == key)
     kept = feed.kept_in_snapshot(feed.feed_stock_id(), feed.feed_level())
     files = landed.groupBy("file_name").agg(
@@ -112,8 +112,8 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
                      report_path: str | None = None, stream: str = "", packed: bool = True) -> None:
     """Merge one micro-batch of landed feed rows into the store (idempotent per stream and batch id).
 
-    ``packed`` spends a shuffle to write each date as few files; without it merges
-    are quicker and leave the packing to ``snapshot_store(...).compact()``.
+    ``packed`` has each date written as few files; without it several tasks share a
+    date, which is quicker and leaves the packing to ``snapshot_store(...).compact()``.
     """
     spark = batch.sparkSession
     key = f"{stream}-{int(batch_id)}"
@@ -125,13 +125,16 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
         manifest.where(mine).select("file_name"), "file_name", "left_semi").where("date is not null")
     touched = [r["date"] for r in touched.select("date").distinct().collect()]
     winners = feed.latest_files(now).where(F.col("n_kept") > 0).where(F.col("date").isin(touched))
-    side, _ = measured_broadcast(winners.select("file_name", "date", _file_day().alias("file_day")))
-    days = [r["file_day"] for r in side.select("file_day").distinct().collect()]
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("file_day").isin(days))
-    snap = snapshot.normalize_feed(landed.drop("file_day").join(side.drop("file_day"), "file_name"))
+    parts = F.greatest(F.lit(1 if packed else QUICK_PARTS), F.ceil(F.col("n_kept") / ROWS_PER_FILE))
+    side, _ = measured_broadcast(winners.select("file_name", "date", parts.alias("parts")))
+    batches = [r["batch"] for r in
+               manifest.join(side, "file_name", "left_semi").select("batch").distinct().collect()]
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch").isin(batches))
+    # All rows of a security lie in one part of the date.
+    rows = landed.join(side, "file_name").withColumn("part", F.pmod(F.xxhash64(feed.feed_stock_id()), "parts"))
+    snap = snapshot.normalize_feed(rows, version=["part"], dealt_by=["date", "part"]).drop("part")
     # A date whose newest file keeps no row is switched to a write without it.
-    snapshot_store(spark, store).replace(
-        (snap.hint("rebalance", "date") if packed else snap).sortWithinPartitions("date"), touched)
+    snapshot_store(spark, store).replace(snap.sortWithinPartitions("date"), touched)
     if report_path is not None:
         write_report_from_store(spark, store, names, report_path)
 

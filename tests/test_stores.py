@@ -52,6 +52,22 @@ def test_stream_takes_files_in_parts_and_clears_emptied_dates(spark, tmp_path):
     assert snapshot_stream.stored_dates(spark, store) == [dt.date(2026, 7, 10), dt.date(2026, 7, 17)]
 
 
+def _weeks(spark, weeks, codes, tasks):
+    """Made-up feed rows: one file a week with the same codes, mixed over several tasks."""
+    day = "date_format(date'2026-01-02' + 7 * cast(id % {0} AS int), 'yyyyMMdd')".format(weeks)
+    return spark.range(0, weeks * codes, 1, tasks).selectExpr(
+        f"concat('x/stock_dist_', {day}, '.csv') AS file_name", "id AS line_no", f"{day} AS data_date",
+        f"cast(1000 + id div {weeks} AS string) AS code", "'1' AS level", "'5' AS holders", "'900' AS shares",
+        "'0.10' AS pct", "'%' AS pct_header", "timestamp_ntz'2026-07-18 09:00:00' AS landed_at")
+
+
+def test_landed_rows_are_stored_as_they_come(spark, tmp_path):
+    """A batch of 10 files in 3 parts is stored in 3 files, not dealt out by day first."""
+    snapshot_stream.merge_feed_batch(_weeks(spark, 10, 30, 3), 0, str(tmp_path))
+    assert len(list((tmp_path / "landed").rglob("*.parquet"))) == 3
+    assert snapshot_stream.read_store(spark, str(tmp_path)).count() == 300
+
+
 def test_snapshot_store_forgets_emptied_dates(spark, tmp_path):
     for file, code, left in (("a", "2330", 1), ("b", "Y1", 0)):
         rows = spark.createDataFrame([_line(DAY.format(file), 1, "20260717", code)], snapshot_stream.FEED_SCHEMA)
