@@ -68,6 +68,29 @@ def test_landed_rows_are_stored_as_they_come(spark, tmp_path):
     assert snapshot_stream.read_store(spark, str(tmp_path)).count() == 300
 
 
+def test_quick_merges_leave_few_files_however_many_shuffle_partitions(spark, tmp_path, monkeypatch):
+    """Each date lies in some files, and in one after packing; large dates take more."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = _weeks(spark, 3, 200, 2)
+        snapshot_stream.merge_feed_batch(rows, 0, str(tmp_path / "quick"), packed=False)
+        monkeypatch.setattr(snapshot_stream, "ROWS_PER_FILE", 80)
+        snapshot_stream.merge_feed_batch(rows, 0, str(tmp_path / "large"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    large = snapshot_stream.snapshot_store(spark, str(tmp_path / "large")).files()
+    assert all(1 < r["files"] <= 3 for r in large.collect())
+    held = sorted(snapshot_stream.read_store(spark, str(tmp_path / "quick")).collect())
+    packed = snapshot_stream.compact_store(spark, str(tmp_path / "quick"))
+    files = packed.select("files_before", "files_after").distinct().collect()
+    assert all(1 < r["files_before"] <= 4 and r["files_after"] == 1 for r in files)
+    assert sorted(packed.drop("files_before", "files_after").collect()) == held and len(held) == 600
+
+
 def test_snapshot_store_forgets_emptied_dates(spark, tmp_path):
     for file, code, left in (("a", "2330", 1), ("b", "Y1", 0)):
         rows = spark.createDataFrame([_line(DAY.format(file), 1, "20260717", code)], snapshot_stream.FEED_SCHEMA)
