@@ -3,12 +3,13 @@
 A file-source stream reads landed feed rows; every micro-batch is merged by
 ``foreachBatch``:
 
-1. The batch's rows of snapshot-named files are added to a landed-rows table,
-   and one row per file to a manifest: its lowest line with that line's data
+1. The batch's rows are added to a landed-rows table,
+   and one row per snapshot-named file to a manifest: its lowest line with that line's data
    date, its landing time and how many rows a snapshot keeps.  Both are
    partitioned by stream and batch, so a replay after a failure overwrites
    exactly what it wrote before, and a new stream on an old store nothing.
-   Rows are stored as they come, without a shuffle.
+   Rows are stored as they come, without a shuffle, but with codes, levels and
+   counts already read: later passes and the shuffle then handle no long text.
    A file may arrive spread over several batches; its parts
    meet in the manifest.
 2. Every date that a file of the batch has, or had before, is rebuilt from the
@@ -31,23 +32,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdscope.functions.text import parse_yyyymmdd
+from holdscope.functions.text import parse_percent, parse_whole, parse_yyyymmdd
 from holdscope.operators import changes, concentration, snapshot
 from holdscope.operators.joins import measured_broadcast
 from holdscope.sources import feed
 from holdscope.sources.dated_store import TARGET_BYTES, DatedStore
-from holdscope.sources.tables import TABLE_COLUMNS, landed_files
+from holdscope.sources.tables import landed_files
 
 FEED_SCHEMA = ("file_name string, line_no bigint, data_date string, code string, level string, holders string, "
                "shares string, pct string, pct_header string, landed_at timestamp_ntz")
 STORE_SCHEMA = "stock_id string, level int, holders bigint, shares bigint, pct decimal(9,2)"
 
 
-LANDED_SCHEMA = FEED_SCHEMA + ", batch string"
+LANDED_SCHEMA = ("file_name string, line_no bigint, data_date string, landed_at timestamp_ntz, stock_id string, "
+                 "level int, holders bigint, shares bigint, pct string, batch string")
 MANIFEST_SCHEMA = ("file_name string, first_line bigint, data_date string, landed_at timestamp_ntz, n_kept bigint, "
                    "batch string")
 # Rows of a date that one task merges into one file, and how many tasks share a date when merges are to be quick.
@@ -95,16 +97,23 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return _snapshot_of(spark, store)
 
 
+def _kept() -> Column:
+    return feed.kept_in_snapshot(F.col("stock_id"), F.col("level"))
+
+
 def _land(batch: DataFrame, key: str, store: str) -> None:
     """Add a batch's rows to the landed rows and its files to the manifest."""
     spark = batch.sparkSession
-    rows = batch.select(*TABLE_COLUMNS["feed_rows"]).where(feed.is_feed_file())
+    # Percents stay text until a date is rebuilt: the JVM leaves a method that reads every cell uncompiled (8,000 bytes).
+    rows = batch.select(
+        "file_name", "line_no", "data_date", "landed_at", feed.feed_stock_id().alias("stock_id"),
+        feed.feed_level().alias("level"), parse_whole("holders").alias("holders"),
+        parse_whole("shares").alias("shares"), "pct")
     _replace_partitions(rows.withColumn("batch", F.lit(key)), _table(store, "landed"), "batch")
     landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch") == key)
-    kept = feed.kept_in_snapshot(feed.feed_stock_id(), feed.feed_level())
     files = landed.groupBy("file_name").agg(
         F.min("line_no").alias("first_line"), feed.first_day().alias("data_date"),
-        F.max("landed_at").alias("landed_at"), F.count_if(kept).alias("n_kept"))
+        F.max("landed_at").alias("landed_at"), F.count_if(_kept()).alias("n_kept")).where(feed.is_feed_file())
     _replace_partitions(files.withColumn("batch", F.lit(key)), _table(store, "manifest"), "batch")
 
 
@@ -131,8 +140,11 @@ def merge_feed_batch(batch: DataFrame, batch_id: int, store: str, names: DataFra
                manifest.join(side, "file_name", "left_semi").select("batch").distinct().collect()]
     landed = spark.read.schema(LANDED_SCHEMA).parquet(_table(store, "landed")).where(F.col("batch").isin(batches))
     # All rows of a security lie in one part of the date.
-    rows = landed.join(side, "file_name").withColumn("part", F.pmod(F.xxhash64(feed.feed_stock_id()), "parts"))
-    snap = snapshot.normalize_feed(rows, version=["part"], dealt_by=["date", "part"]).drop("part")
+    part = F.pmod(F.xxhash64("stock_id"), "parts").alias("part")
+    rows = landed.where(_kept()).join(side, "file_name").select(
+        "line_no", "stock_id", "date", "level", "holders", "shares", parse_percent("pct").alias("pct"),
+        part).repartition("date", "part")
+    snap = snapshot.highest_lines(rows, ["part"]).drop("part")
     # A date whose newest file keeps no row is switched to a write without it.
     snapshot_store(spark, store).replace(snap.sortWithinPartitions("date"), touched)
     if report_path is not None:

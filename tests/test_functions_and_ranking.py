@@ -111,3 +111,16 @@ def test_csv_fields(spark):
     got = [r[0] for r in df.select(csv_fields(F.col("v"))).collect()]
     assert got == [[None, "2026-07-10", "7", None, "1,234", 'a "q"'], ["a", "b", None], ["", "x"], ["solo"],
                    [None]]
+
+
+def test_numbers_are_read_alike_with_and_without_white_space(spark):
+    """Plain text takes a shorter way, which must give what the trimmed text gives."""
+    whole = {"12": 12, "12.0": 12, "1.2E7": 12_000_000, "12.7": None, "--": None, "+5": 5, "-7": -7, "": None,
+             "1,000": None, "9223372036854775808": None}
+    percent = {"0.10": "0.10", "0.105": None, "5": "5.00", "12.3": "12.30", "-1.25": "-1.25", ".50": "0.50",
+               "1.E5": "100000.00", "1e1": "10.00", "12345678.00": None, "N.A.": None, "": None}
+    for read, wanted in ((parse_whole, whole), (parse_percent, percent)):
+        for edges in ("{}", " {}", "{}\t", "\u3000{}\u00a0"):
+            rows = spark.createDataFrame([(n, edges.format(t)) for n, t in enumerate(wanted)], "n int, t string")
+            got = [r[0] for r in rows.orderBy("n").select(read("t").cast("string")).collect()]
+            assert got == [None if v is None else str(v) for v in wanted.values()], edges

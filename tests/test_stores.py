@@ -68,6 +68,18 @@ def test_landed_rows_are_stored_as_they_come(spark, tmp_path):
     assert snapshot_stream.read_store(spark, str(tmp_path)).count() == 300
 
 
+def test_landed_rows_are_stored_with_their_cells_read(spark, tmp_path):
+    """Rebuilding a date reads no codes, levels or counts from text again; files of other names give no snapshot."""
+    lines = [_line(DAY.format("a"), 1, "20260717", "\u30000050 ", " 17", shares="1.2E3"),
+             _line(DAY.format("a"), 2, " 20260717", "2330", shares="--"),
+             _line(DAY.format("b") + ".bak", 1, "20260717", "9999", landed=2)]
+    snapshot_stream.merge_feed_batch(spark.createDataFrame(lines, snapshot_stream.FEED_SCHEMA), 0, str(tmp_path))
+    landed = spark.read.parquet(str(tmp_path / "landed")).where("file_name LIKE '%.csv'").orderBy("line_no")
+    assert [tuple(r) for r in landed.select("stock_id", "level", "shares").collect()] == [
+        ("0050", 17, 1200), ("2330", 1, None)]
+    assert sorted(snapshot_stream.read_store(spark, str(tmp_path)).collect()) == _batch_result(spark, lines)
+
+
 def test_quick_merges_leave_few_files_however_many_shuffle_partitions(spark, tmp_path, monkeypatch):
     """Each date lies in some files, and in one after packing; large dates take more."""
     settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
